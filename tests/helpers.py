@@ -63,3 +63,14 @@ def assert_same(df, con, sql: str) -> None:
         missing = list((want - got).items())[:5]
         raise AssertionError(f"rows differ: {sum(got.values())} vs {sum(want.values())}; "
                              f"extra {extra}; missing {missing}")
+
+
+def assert_close(df, con, sql: str, keys: int, tol: float = 1e-9) -> None:
+    """Rows keyed by their first ``keys`` columns; the remaining float columns agree within ``tol``."""
+    got = {tuple(r[:keys]): tuple(r[keys:]) for r in df.collect()}
+    want = {tuple(r[:keys]): tuple(r[keys:]) for r in con.execute(sql).fetchall()}
+    assert set(got) == set(want), (f"keys differ: {len(got)} vs {len(want)}; "
+                                   f"extra {list(set(got) - set(want))[:5]}; missing {list(set(want) - set(got))[:5]}")
+    for k, values in want.items():
+        for x, y in zip(got[k], values):
+            assert abs(x - y) <= tol, (k, got[k], values)
