@@ -30,10 +30,12 @@ MAX_ROUNDS = 1000
 QUERY_PAPER = 402118733
 TOP_K = 5
 # Pruned SimRank: drop scores below PRUNE_BELOW every round and report only
-# scores of at least REPORT_FROM, where the pruning error bound stays under
-# 10 % of the score; every pair whose exact score reaches 0.05 is reported.
-PRUNE_BELOW = 0.0005
-REPORT_FROM = 0.03
+# scores of at least REPORT_FROM. After five rounds pruning lowers a score by
+# at most PRUNE_BELOW * (1 + 0.9 + ... + 0.9^4) = 0.0041, under 10 % of any
+# reported score, and a pair whose exact score reaches 0.05 keeps at least
+# 0.0459 >= REPORT_FROM, so it is reported.
+PRUNE_BELOW = 0.001
+REPORT_FROM = 0.042
 
 
 def records(spark: SparkSession, root: str) -> DataFrame:
@@ -213,7 +215,7 @@ def simrank_pruned(spark: SparkSession, root: str, rounds: int = 5,
     are reported, where that bound is a small fraction of the score.
     """
     bound = pruning_error_bound(prune_below, DECAY, rounds)
-    if bound > 0.1 * report_from:
+    if bound > 0.1 * report_from or 0.05 - bound < report_from:
         raise ValueError("pruning threshold too coarse for the reporting threshold")
     result = simrank(citation_edges(spark, root), DECAY, rounds, tolerance=None, min_score=prune_below)
     return result.pairs.where(F.col("score") >= F.lit(report_from))

@@ -27,11 +27,16 @@ def edges_path(store: str) -> str:
     return f"{store.rstrip('/')}/edges"
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its (possibly remote) filesystem."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
 def _ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
     """Create an empty table at ``path`` unless one is there already."""
-    try:
-        spark.read.schema(schema).parquet(path).limit(0).collect()
-    except Exception:
+    if not path_exists(spark, path):
         spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
 
 
