@@ -1,45 +1,65 @@
 """Round-based iteration with lineage cut every round.
 
-Each round's state is written with a reliable ``checkpoint()`` to the
-session's shared checkpoint folder: the plan of round r never contains round
-r - 1's plan, and a lost executor only costs recomputing from the last
-written round. Only per-round scalars (a change count, a largest change)
-reach the driver.
+Each round's state is written as a Parquet table in a fresh folder under the
+session's shared checkpoint folder and read back: the plan of round r never
+contains round r - 1's plan, a lost executor only costs recomputing from the
+last written round, and the next round plans against real file sizes. (An
+eager ``Dataset.checkpoint()`` of an uncached plan would compute every round
+twice: once to count it and once more to write it.) Only per-round scalars
+(a change count, a largest change) reach the driver.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from strata.session import checkpoint_root
+from strata.session import scratch_path
+
+_WRITTEN: dict[int, str] = {}
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` as a reliable checkpoint and return the DataFrame reading it back."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` to a fresh Parquet folder in the shared checkpoint folder and read it back."""
+    spark = df.sparkSession
+    path = scratch_path(spark, "state")
+    df.write.parquet(path)
+    out = spark.read.parquet(path)
+    _WRITTEN[id(out)] = path
+    return out
+
+
+def release(spark: SparkSession, state: DataFrame) -> None:
+    """Delete the folder ``materialize`` wrote for ``state``; other DataFrames are left alone."""
+    path = _WRITTEN.pop(id(state), None)
+    if path is None:
+        return
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
 
 
 def run_rounds(state: DataFrame, step: Callable[[DataFrame, int], DataFrame], rounds: int,
                measure: Callable[[DataFrame, DataFrame], float] | None = None,
                stop: Callable[[float], bool] | None = None) -> tuple[DataFrame, list]:
-    """Apply ``step`` up to ``rounds`` times, checkpointing every new state.
+    """Apply ``step`` up to ``rounds`` times, writing every new state.
 
     ``measure(previous, current)`` returns one scalar per round (kept in the
     returned trace); when ``stop(value)`` holds the loop ends after that
-    round. Returns the last state and the trace.
+    round. A round's folder is removed once the next round is written and
+    measured. Returns the last state and the trace.
     """
+    spark = state.sparkSession
     trace: list = []
     current = materialize(state)
     for r in range(1, rounds + 1):
         nxt = materialize(step(current, r))
+        value = measure(current, nxt) if measure is not None else None
+        release(spark, current)
+        current = nxt
         if measure is not None:
-            value = measure(current, nxt)
             trace.append(value)
             if stop is not None and stop(value):
-                current = nxt
                 break
-        current = nxt
     return current, trace

@@ -29,12 +29,14 @@ TOLERANCE = 1e-4
 MAX_ROUNDS = 1000
 QUERY_PAPER = 402118733
 TOP_K = 5
-# Pruned SimRank: drop scores below PRUNE_BELOW every round and report only
-# scores of at least REPORT_FROM. After five rounds pruning lowers a score by
-# at most PRUNE_BELOW * (1 + 0.9 + ... + 0.9^4) = 0.0041, under 10 % of any
-# reported score, and a pair whose exact score reaches 0.05 keeps at least
-# 0.0459 >= REPORT_FROM, so it is reported.
-PRUNE_BELOW = 0.001
+# Pruned SimRank: drop scores below PRUNE_BELOW and partial sums below
+# PARTIAL_BELOW every round, and report only scores of at least REPORT_FROM.
+# After five rounds pruning lowers a score by at most
+# (0.9 * 0.0005 + 0.0005) * (1 + 0.9 + ... + 0.9^4) = 0.0039, under 10 % of
+# any reported score, and a pair whose exact score reaches 0.05 keeps at
+# least 0.0461 >= REPORT_FROM, so it is reported.
+PRUNE_BELOW = 0.0005
+PARTIAL_BELOW = 0.0005
 REPORT_FROM = 0.042
 
 
@@ -206,18 +208,19 @@ def simrank_round_changes(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame([(i + 1, float(v)) for i, v in enumerate(trace)], schema)
 
 
-def simrank_pruned(spark: SparkSession, root: str, rounds: int = 5,
-                   prune_below: float = PRUNE_BELOW, report_from: float = REPORT_FROM) -> DataFrame:
-    """Five-round SimRank dropping scores under ``prune_below`` each round.
+def simrank_pruned(spark: SparkSession, root: str, rounds: int = 5, prune_below: float = PRUNE_BELOW,
+                   partial_below: float = PARTIAL_BELOW, report_from: float = REPORT_FROM) -> DataFrame:
+    """Five-round SimRank dropping scores under ``prune_below`` and partial sums under ``partial_below``.
 
     Reported scores are never above the exact ones and at most
     ``pruning_error_bound`` below; only scores of at least ``report_from``
     are reported, where that bound is a small fraction of the score.
     """
-    bound = pruning_error_bound(prune_below, DECAY, rounds)
+    bound = pruning_error_bound(prune_below, DECAY, rounds, partial_below)
     if bound > 0.1 * report_from or 0.05 - bound < report_from:
         raise ValueError("pruning threshold too coarse for the reporting threshold")
-    result = simrank(citation_edges(spark, root), DECAY, rounds, tolerance=None, min_score=prune_below)
+    result = simrank(citation_edges(spark, root), DECAY, rounds, tolerance=None,
+                     min_score=prune_below, min_partial=partial_below)
     return result.pairs.where(F.col("score") >= F.lit(report_from))
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 
 from strata.functions.columns import normalize_vector, same_label, seeded_vector
 from strata.operators import graph
-from strata.operators.iterate import materialize, run_rounds
+from strata.operators.iterate import materialize, release, run_rounds
 from strata.sources import edges as edge_io
 from strata.sources.schemas import EDGE
 from strata.sources.tables import read_table, table_path
@@ -110,6 +110,7 @@ def components(edges: DataFrame, max_rounds: int = 100_000) -> tuple[DataFrame,
                 "id",
                 F.least(F.col("label"), F.coalesce(F.col("msg"), F.col("label"))).alias("label"),
                 F.coalesce(F.col("msg") < F.col("label"), F.lit(False)).alias("moved")))
+        release(state.sparkSession, state)
         state = nxt
         if state.where("moved").limit(1).count() == 0:
             return state.select("id", "label"), r
