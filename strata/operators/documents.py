@@ -44,6 +44,15 @@ def lookup_nested(docs: DataFrame, key: str, value, field: str) -> DataFrame:
     return docs.where(F.col(key) == F.lit(value)).select(F.inline(field))
 
 
+def filter_elements(docs: DataFrame, field: str, keep) -> DataFrame:
+    """Keep only the elements of the array ``field`` for which ``keep(element)`` holds.
+
+    Order and repeats are kept; a document whose elements all fail keeps an
+    empty array. ``keep`` maps an element ``Column`` to a boolean ``Column``.
+    """
+    return docs.withColumn(field, F.filter(F.col(field), lambda e: F.coalesce(keep(e), F.lit(False))))
+
+
 def first_per_key(rows: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:
     """Keep the first row of every ``key`` under an ascending, NULLs-first order.
 

@@ -302,3 +302,22 @@ SIMRANK_FIVE_ROUNDS_SQL = f"""
 WITH {_simrank_ctes(5)}
 SELECT a, b, score FROM s5 UNION ALL SELECT b, a, score FROM s5
 """
+
+
+def mutual_citations(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of distinct papers that cite each other, ``a < b``: two-cycles of the citation graph.
+
+    Citations should point back in time, so a mutual pair flags suspect
+    records (or preprint revisions); such cycles are also what keeps SimRank
+    from settling after a fixed number of rounds.
+    """
+    e = citation_edges(spark, root)
+    back = e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+    return (e.where(F.col("src") < F.col("dst")).join(back, ["src", "dst"], "left_semi")
+            .select(F.col("src").alias("a"), F.col("dst").alias("b")))
+
+
+MUTUAL_CITATIONS_SQL = f"""
+WITH {EDGES_CTE}
+SELECT x.src AS a, x.dst AS b FROM e x JOIN e y ON y.src = x.dst AND y.dst = x.src WHERE x.src < x.dst
+"""

@@ -450,3 +450,27 @@ def _diffusion_ctes(rounds: int, k: int, seed: int) -> str:
 
 MEMBERSHIP_DIFFUSION_SQL = (f"WITH {_diffusion_ctes(DIFFUSION_ROUNDS, DIFFUSION_K, DIFFUSION_SEED)}\n"
                             f"SELECT id, membership FROM v{DIFFUSION_ROUNDS}")
+
+
+def community_conductance(spark: SparkSession, root: str) -> DataFrame:
+    """Per majority-label-propagation community: cut edges, volume and conductance.
+
+    ``cut_edges`` counts edge rows with exactly one end inside (degree sum
+    minus twice the internal rows); conductance is ``cut / min(volume,
+    2m - volume)``, NULL when that minimum is 0 (a community holding every
+    edge end). Lower is a better separated community.
+    """
+    edges, labels = lpa_labels(spark, root)
+    stats = stats_of(edges, labels)
+    total = edges.agg((F.count(F.lit(1)) * 2).alias("v")).scalar()
+    cut = F.col("degree_sum") - 2 * F.col("internal_edges")
+    smaller = F.least(F.col("degree_sum"), total - F.col("degree_sum"))
+    return stats.select("label", cut.alias("cut_edges"), F.col("degree_sum").alias("volume"),
+                        F.when(smaller > 0, cut / smaller).alias("conductance"))
+
+
+COMMUNITY_CONDUCTANCE_SQL = f"""WITH {LPA_CTES},{_stats_ctes(f"l{LPA_ROUNDS}")}
+SELECT label, degree_sum - 2 * internal_edges AS cut_edges, degree_sum AS volume,
+       CASE WHEN least(degree_sum, 2 * m - degree_sum) > 0
+            THEN (degree_sum - 2 * internal_edges) / least(degree_sum, 2 * m - degree_sum) END AS conductance
+FROM stats, mm"""

@@ -437,8 +437,26 @@ def top_enrolled_courses_by_array(spark: SparkSession, root: str, k: int = 10) -
 
     Arrays compare element by element (NULL fields lowest), a prefix before
     its extensions, an empty array lowest; ties by code.
+
+    Descending array order is decided first by each array's first (smallest)
+    element. So the k-th largest first element is found from a map-side
+    combined ``min`` per code, and full arrays are built only for the codes
+    whose first element reaches it: the exact answer, without gathering the
+    arrays of the other courses (a hot course's NULL roll numbers sort lowest).
     """
-    docs = course_documents(spark, root)
+    course = tables.courses(spark, root)
+    enrollment = tables.enrollments(spark, root)
+    heads = first_offerings(course).select("code", "name")
+    element = F.struct("roll_no", "semester")
+    firsts = (enrollment.groupBy(F.col("course_id").alias("code")).agg(F.min(element).alias("_first"))
+              .join(heads.select("code"), "code", "right"))
+    cut = firsts.orderBy(F.col("_first").desc_nulls_last()).limit(k).agg(F.min("_first")).scalar()
+    # Codes without enrollments (NULL first element) cost nothing to keep; a
+    # NULL cut means empty arrays reach the top k, so every code competes.
+    candidates = firsts.where(F.col("_first").isNull() | cut.isNull() | (F.col("_first") >= cut)).select("code")
+    chosen = course.join(candidates, "code", "left_semi")
+    picked = enrollment.join(candidates.withColumnRenamed("code", "course_id"), "course_id", "left_semi")
+    docs = build_course_documents(chosen, picked)
     return (docs.orderBy(F.col("enrollments").desc(), F.col("code").asc()).limit(k)
             .select("code", "name", F.size("enrollments").cast("long").alias("enrollment_count")))
 
@@ -512,3 +530,24 @@ UNION ALL SELECT 'students', count(*) FROM uni_student
 UNION ALL SELECT 'instructors', count(*) FROM uni_instructor
 UNION ALL SELECT 'courses', count(DISTINCT code) FROM uni_course
 """
+
+
+def current_enrollments(spark: SparkSession, root: str) -> DataFrame:
+    """The registry's enrollment list with repeats and re-registrations collapsed.
+
+    One row per distinct ``(roll_no, course_id, semester)`` as stored (NULLs
+    form their own key values): how many rows registered it and the first and
+    last registration times. A two-phase aggregation, so a course holding a
+    large share of all rows is combined map-side.
+    """
+    return (tables.enrollments(spark, root).groupBy("roll_no", "course_id", "semester")
+            .agg(F.count(F.lit(1)).alias("registrations"),
+                 F.min("registered_at").alias("first_registered_at"),
+                 F.max("registered_at").alias("last_registered_at")))
+
+
+CURRENT_ENROLLMENTS_SQL = """
+SELECT roll_no, course_id, semester, count(*) AS registrations,
+       min(registered_at) AS first_registered_at, max(registered_at) AS last_registered_at
+FROM uni_enrollment GROUP BY roll_no, course_id, semester
+"""

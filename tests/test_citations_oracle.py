@@ -17,6 +17,7 @@ CASES = [
     (P.two_hop_transitions, P.TWO_HOP_TRANSITIONS_SQL),
     (P.paper_dense_index, P.PAPER_DENSE_INDEX_SQL),
     (P.citation_graph_upsert, P.CITATION_EDGES_SQL),
+    (P.mutual_citations, P.MUTUAL_CITATIONS_SQL),
 ]
 
 

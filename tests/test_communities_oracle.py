@@ -23,6 +23,7 @@ CASES = [
     (C.min_label_communities, C.MIN_LABEL_COMMUNITIES_SQL),
     (C.min_label_modularity, C.MIN_LABEL_MODULARITY_SQL),
     (C.membership_diffusion, C.MEMBERSHIP_DIFFUSION_SQL),
+    (C.community_conductance, C.COMMUNITY_CONDUCTANCE_SQL),
 ]
 
 

@@ -130,3 +130,13 @@ def test_nest_then_unnest_is_identity(spark, rows):
     docs = nest(df, "k", ["roll_no", "semester"], "items")
     back = unnest(docs, ["k"], "items")
     assert sorted(map(tuple, back.collect()), key=repr) == sorted(rows, key=repr)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_array_order_top_k_matches_full_sort(spark, scale):
+    from strata.plans import university as U
+    root = data_root(scale)
+    docs = U.course_documents(spark, root)
+    full = (docs.orderBy(F.col("enrollments").desc(), F.col("code").asc()).limit(10)
+            .select("code", "name", F.size("enrollments").cast("long")))
+    assert [tuple(r) for r in U.top_enrolled_courses_by_array(spark, root).collect()] == [tuple(r) for r in full.collect()]

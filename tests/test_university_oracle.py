@@ -28,6 +28,7 @@ CASES = [
     (U.core_coverage_by_department, U.CORE_COVERAGE_BY_DEPARTMENT_SQL),
     (U.top_enrolled_courses, U.TOP_ENROLLED_COURSES_SQL),
     (U.semester_enrollments, U.SEMESTER_ENROLLMENTS_SQL),
+    (U.current_enrollments, U.CURRENT_ENROLLMENTS_SQL),
 ]
 
 
