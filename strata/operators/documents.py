@@ -31,6 +31,24 @@ def empty_array(element_ddl: str) -> Column:
     return F.array().cast(f"array<{element_ddl}>")
 
 
+def add_children(docs: DataFrame, key: str, children: DataFrame, child_key: str,
+                 fields: Sequence[str], name: str) -> DataFrame:
+    """Append new child rows onto the nested array ``name`` of existing documents.
+
+    Children are gathered per key first (partial aggregation), then joined to
+    the documents, so each document is rewritten once however many children
+    arrive. The merged array stays sorted; a document that had no array and
+    gets no child keeps NULL. Children whose key matches no document are
+    dropped, as they create no document.
+    """
+    fresh = nest(children.where(F.col(child_key).isNotNull()), child_key, fields, "_new")
+    joined = docs.join(fresh, docs[key] == fresh[child_key], "left")
+    merged = F.when(F.col(name).isNull() & F.col("_new").isNull(), F.col(name)).otherwise(
+        F.sort_array(F.concat(F.coalesce(F.col(name), F.slice(F.col("_new"), 1, 0)),
+                              F.coalesce(F.col("_new"), F.slice(F.col(name), 1, 0)))))
+    return joined.select(*[merged.alias(c) if c == name else docs[c] for c in docs.columns])
+
+
 def unnest(docs: DataFrame, keep: Sequence[str], field: str) -> DataFrame:
     """One row per element of the array ``field``, its struct fields spread into columns.
 

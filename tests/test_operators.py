@@ -99,3 +99,28 @@ def test_nest_sorts_nulls_first(spark):
     rows = spark.createDataFrame([("k", 2, "b"), ("k", None, "z"), ("k", 2, None)], "k string, r long, s string")
     got = nest(rows, "k", ["r", "s"], "items").first().items
     assert [tuple(e) for e in got] == [(None, "z"), (2, None), (2, "b")]
+
+
+def test_add_children_appends_sorted(spark):
+    from strata.operators.documents import add_children
+    from strata.plans import university as U
+    from tests.tables import COURSE, INSTRUCTOR
+    from strata.sources import schemas
+    instructors = spark.createDataFrame(INSTRUCTOR, schemas.INSTRUCTOR)
+    course = spark.createDataFrame(COURSE, schemas.COURSE)
+    docs = U.build_instructor_documents(instructors, course.where("code <> 'B'"))
+    new = course.where("code = 'B'").unionByName(
+        spark.createDataFrame([("D", "d", 2, 12, "S3", False), ("E", "e", 2, 55, "S3", False)], schemas.COURSE))
+    got = {r.id: r.courses for r in add_children(docs, "id", new, "professor_id", ["code", "semester"], "courses").collect()}
+    want = {r.id: r.courses for r in U.build_instructor_documents(
+        instructors, course.unionByName(new.where("code <> 'B'"))).collect()}
+    assert got == want
+    assert [tuple(e) for e in got[12]] == [("D", "S3")]
+
+
+def test_min_label_fixed_point_is_components(spark):
+    from strata.plans import communities as C
+    edges = C.social_edges(spark, data_root("sf0.001")).where(F.abs(F.hash("src", "dst")) % 4 == 0)
+    labels, rounds = C.components(edges)
+    fixed = C.min_label_propagation(edges, rounds)
+    assert sorted(map(tuple, fixed.collect())) == sorted(map(tuple, labels.collect()))
