@@ -342,7 +342,7 @@ def detect_communities_min_label(spark: SparkSession, edges_path: str, fmt: str
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB), iterations unrolled
+# The same results in DuckDB SQL, iterations unrolled
 # ---------------------------------------------------------------------------
 
 ARCS_CTE = "arcs AS (SELECT src AS s, dst AS d FROM social_edges UNION ALL SELECT dst, src FROM social_edges)"

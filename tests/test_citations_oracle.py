@@ -1,4 +1,4 @@
-"""Citation jobs against their reference SQL run by DuckDB."""
+"""Citation jobs against the same results stated in DuckDB SQL."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Community jobs against their reference SQL (rounds unrolled) run by DuckDB."""
+"""Community jobs against the same results stated in DuckDB SQL (rounds unrolled)."""
 
 import pytest
 

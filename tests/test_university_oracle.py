@@ -1,4 +1,4 @@
-"""University jobs against their reference SQL, run by DuckDB over the same tables."""
+"""University jobs against the same results stated in DuckDB SQL over the same tables."""
 
 import pytest
 
