@@ -8,6 +8,7 @@ cluster); it is read from the session, never invented here.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -18,19 +19,23 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the session's shared checkpoint folder, registering it with the context.
 
-    Raises ``RuntimeError`` when the session names none: reliable checkpoints
-    are required, and a machine-local fallback would not survive losing an
-    executor.
+    The folder is ``spark.checkpoint.dir`` (or one already set on the
+    context). A single-machine session (``local`` master) without one gets a
+    fresh temporary folder; on a cluster the setting is required, because a
+    machine-local folder would not survive losing an executor.
     """
     sc = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
     if not root:
         current = sc.getCheckpointDir()
         if current:
-            return current
-        raise RuntimeError(
-            f"set {CHECKPOINT_CONF} to a shared folder; iterative jobs checkpoint there"
-        )
+            return current.rstrip("/")
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                f"set {CHECKPOINT_CONF} to a shared folder; iterative jobs write their state there")
+        current = tempfile.mkdtemp(prefix="strata-checkpoints-")
+        sc.setCheckpointDir(current)
+        return sc.getCheckpointDir().rstrip("/")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
