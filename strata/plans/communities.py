@@ -93,12 +93,90 @@ def min_label_propagation(edges: DataFrame, rounds: int = MIN_LABEL_ROUNDS) -> D
     return labels
 
 
-def components(edges: DataFrame, max_rounds: int = 100_000) -> tuple[DataFrame, int]:
+def _star_parents(links: DataFrame) -> DataFrame:
+    """Per vertex that is the larger end of a link, its smallest linked vertex: ``(id, m)``."""
+    return links.groupBy(F.col("hi").alias("id")).agg(F.min("lo").alias("m"))
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    """Link every vertex to the smallest neighbour of each smaller neighbour.
+
+    For a link ``hi > lo`` the smallest vertex around ``lo`` (itself
+    included) is ``m(lo)``; the link is replaced by ``(hi, m(lo))``.
+    """
+    parents = _star_parents(links).withColumnRenamed("id", "lo")
+    return (links.join(parents, "lo", "left")
+            .select("hi", F.coalesce(F.col("m"), F.col("lo")).alias("lo"))
+            .distinct())
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Hang every vertex and its smaller neighbours on the smallest of them.
+
+    With ``m(hi)`` the smallest neighbour below ``hi``, each link ``(hi, lo)``
+    becomes ``(lo, m(hi))`` (dropped when ``lo`` is ``m(hi)``), and ``hi``
+    links to ``m(hi)``.
+    """
+    parents = _star_parents(links).withColumnRenamed("id", "hi")
+    moved = (links.join(parents, "hi").where(F.col("lo") != F.col("m"))
+             .select(F.col("lo").alias("hi"), F.col("m").alias("lo")))
+    return moved.unionByName(parents.select("hi", F.col("m").alias("lo"))).distinct()
+
+
+def _unsettled(links: DataFrame) -> bool:
+    """Whether ``links`` is not yet a forest of stars, each hung on its smallest vertex.
+
+    Settled means: every vertex has at most one smaller link partner, and a
+    vertex that others hang on hangs on nobody.
+    """
+    ends = (links.select(F.col("hi").alias("id"), F.lit(1).alias("up"))
+            .unionByName(links.select(F.col("lo").alias("id"), F.lit(0).alias("up"))))
+    per_vertex = ends.groupBy("id").agg(F.sum("up").alias("ups"), F.count(F.lit(1)).alias("ends"))
+    return per_vertex.where((F.col("ups") > 1) | ((F.col("ups") == 1) & (F.col("ends") > 1))).limit(1).count() > 0
+
+
+def components(edges: DataFrame, max_rounds: int = 1_000) -> tuple[DataFrame, int]:
+    """Connected components, each labelled by its smallest id, by star contraction.
+
+    Alternates the large-star and small-star steps of Kiveris et al.,
+    "Connected Components in MapReduce and Beyond" (SoCC 2014), over the
+    distinct links ``(hi, lo)`` with ``hi > lo``, until the links form
+    stars hung on each component's smallest vertex. The number of rounds
+    grows with the logarithm of the component size, not with its diameter,
+    so long chains settle as quickly as the hub-heavy network. Every step is
+    a two-phase ``min`` aggregation, one equi-join and a ``distinct`` over
+    link rows; no vertex's neighbours are ever gathered into one row.
+    Vertices with only self-loops are their own component. Returns the
+    labels and the number of rounds run.
+    """
+    spark = edges.sparkSession
+    links = materialize(edges.where(F.col("src") != F.col("dst"))
+                        .select(F.greatest("src", "dst").alias("hi"), F.least("src", "dst").alias("lo"))
+                        .distinct())
+    rounds = 0
+    while _unsettled(links):
+        if rounds == max_rounds:
+            raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+        rounds += 1
+        large = materialize(_large_star(links))
+        release(spark, links)
+        links = materialize(_small_star(large))
+        release(spark, large)
+    hung = links.select(F.col("hi").alias("id"), F.col("lo").alias("label"))
+    labels = (graph.vertices(edges).join(hung, "id", "left")
+              .select("id", F.coalesce(F.col("label"), F.col("id")).alias("label")))
+    return labels, rounds
+
+
+def min_label_components(edges: DataFrame, max_rounds: int = 100_000) -> tuple[DataFrame, int]:
     """Connected components by minimum-label propagation run to its fixed point.
 
     Only vertices whose label dropped in the previous round send messages,
-    so late rounds touch only the still-moving frontier. Returns the labels
-    and the number of rounds run.
+    so late rounds touch only the still-moving frontier. The number of rounds
+    is the largest component diameter (plus the round that sees no change),
+    which makes this the check for ``min_label_propagation`` rather than the
+    way to label components of long chains. Returns the labels and the
+    number of rounds run.
     """
     arcs = materialize(graph.arcs(edges))
     state = materialize(initial_labels(edges).withColumn("moved", F.lit(True)))

@@ -121,6 +121,24 @@ def test_add_children_appends_sorted(spark):
 def test_min_label_fixed_point_is_components(spark):
     from strata.plans import communities as C
     edges = C.social_edges(spark, data_root("sf0.001")).where(F.abs(F.hash("src", "dst")) % 4 == 0)
-    labels, rounds = C.components(edges)
+    labels, _ = C.components(edges)
+    propagated, rounds = C.min_label_components(edges)
     fixed = C.min_label_propagation(edges, rounds)
     assert sorted(map(tuple, fixed.collect())) == sorted(map(tuple, labels.collect()))
+    assert sorted(map(tuple, propagated.collect())) == sorted(map(tuple, labels.collect()))
+
+
+def test_star_contraction_on_long_chain(spark):
+    from strata.plans import communities as C
+    # A 400-vertex path whose ids are scrambled along it, a 3-cycle with a
+    # repeated, reversed edge, and a vertex with only a self-loop.
+    n = 400
+    ids = [(i * 7919) % 1009 + 1 for i in range(n)]
+    rows = [(ids[i], ids[i + 1]) for i in range(n - 1)]
+    rows += [(2000, 2001), (2001, 2002), (2002, 2000), (2001, 2000), (3000, 3000)]
+    edges = spark.createDataFrame(rows, "src long, dst long")
+    labels, rounds = C.components(edges)
+    got = {r.id: r.label for r in labels.collect()}
+    want = {v: min(ids) for v in ids} | {2000: 2000, 2001: 2000, 2002: 2000, 3000: 3000}
+    assert got == want
+    assert rounds <= 20
