@@ -115,12 +115,17 @@ def _small_star(links: DataFrame) -> DataFrame:
 
     With ``m(hi)`` the smallest neighbour below ``hi``, each link ``(hi, lo)``
     becomes ``(lo, m(hi))`` (dropped when ``lo`` is ``m(hi)``), and ``hi``
-    links to ``m(hi)``.
+    links to ``m(hi)``. Both come from the one joined row, so the minima are
+    aggregated once; the repeats of ``(hi, m(hi))`` are combined map-side by
+    the ``distinct``, since the join already grouped the rows by ``hi``.
     """
     parents = _star_parents(links).withColumnRenamed("id", "hi")
-    moved = (links.join(parents, "hi").where(F.col("lo") != F.col("m"))
-             .select(F.col("lo").alias("hi"), F.col("m").alias("lo")))
-    return moved.unionByName(parents.select("hi", F.col("m").alias("lo"))).distinct()
+    moved = F.struct(F.col("lo").alias("hi"), F.col("m").alias("lo"))
+    hung = F.struct(F.col("hi"), F.col("m").alias("lo"))
+    return (links.join(parents, "hi")
+            .select(F.explode(F.array(moved, hung)).alias("e"))
+            .select("e.hi", "e.lo").where(F.col("hi") != F.col("lo"))
+            .distinct())
 
 
 def _unsettled(links: DataFrame) -> bool:
@@ -141,9 +146,9 @@ def components(edges: DataFrame, max_rounds: int = 1_000) -> tuple[DataFrame, in
     Alternates the large-star and small-star steps of Kiveris et al.,
     "Connected Components in MapReduce and Beyond" (SoCC 2014), over the
     distinct links ``(hi, lo)`` with ``hi > lo``, until the links form
-    stars hung on each component's smallest vertex. The number of rounds
-    grows with the logarithm of the component size, not with its diameter,
-    so long chains settle as quickly as the hub-heavy network. Every step is
+    stars hung on each component's smallest vertex. The number of rounds is
+    at most O(log^2 n) for n vertices, whatever the diameter, so long chains
+    settle in a few dozen rounds rather than one round per hop. Every step is
     a two-phase ``min`` aggregation, one equi-join and a ``distinct`` over
     link rows; no vertex's neighbours are ever gathered into one row.
     Vertices with only self-loops are their own component. Returns the
