@@ -105,6 +105,13 @@ def test_components_match_union_find(spark):
     assert len(set(got.values())) > 1
 
 
+def test_components_on_repeated_rows_and_self_loops(spark):
+    edges = C.social_edges(spark, data_root("odd"))
+    labels, _ = C.components(edges)
+    got = {r.id: r.label for r in labels.collect()}
+    assert got == union_find_components([tuple(r) for r in edges.collect()])
+
+
 def test_results_do_not_depend_on_partitions(spark):
     edges = C.social_edges(spark, data_root("sf0.001"))
     base = {r.id: r.label for r in C.label_propagation(edges)[0].collect()}
