@@ -5,10 +5,10 @@ their Jaccard similarity reaches a threshold. Linked sets share one of their fir
 sequences, counted from the rarest, so only those are looked up.
 
 1. Equal sets are found by digest; one document stands for each.
-2. Documents that share a rare sequence with many others gather around the one they
-   share with most. These are the groups.
-3. A matrix of sequences and groups says which groups hold a document's first
-   sequences. The document is sent to these groups only.
+2. Of the first sequences that a document shares with others, the most common one names
+   its group. Similar documents mostly get the same one.
+3. A matrix of sequences and groups says how many of a document's first sequences each
+   group holds. The document is sent only to groups that hold enough of them.
 4. A group knows the union of its members' sequences. Its overlap with a document
    bounds that of every member, so the group is opened only if the bound suffices.
    Members are then compared exactly, on whole texts.
@@ -51,6 +51,16 @@ def _least_overlap(size, percent: int):
     return -(-percent * size // 100)
 
 
+def _sure_matches(size, percent: int):
+    """First sequences that two linked sets have in common at least, if the smaller has ``size``.
+
+    The ``k`` rarest common sequences of two linked sets are among the first
+    ``size - _least_overlap(size) + k`` of each. ``k`` grows with the size, so a few
+    chance matches between long texts aren't enough.
+    """
+    return 1 + size * (100 - percent) // 300
+
+
 def _open_groups(n: int, lower: bool, levels: np.ndarray, percent: int):
     def compare(members: list[np.ndarray], queries: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         sizes = np.array([len(m) for m in members])
@@ -101,25 +111,27 @@ def similar_documents(documents: DataFrame, n: int, percent: int, lower: bool =
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             sets = _sets(chunk.column(1), n, lower, levels)
-            first = [s[:len(s) - _least_overlap(len(s), percent) + 1] if len(s) else s for s in sets]
+            first = [s[:len(s) - _least_overlap(len(s), percent) + _sure_matches(len(s), percent)] for s in sets]
+            needed = [_sure_matches(_least_overlap(len(s), percent), percent) for s in sets]
             yield pa.RecordBatch.from_pydict({
                 "doc_id": chunk.column(0), "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                 "digest": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets],
-                "first": pa.array(first, pa.list_(pa.int64()))})
+                "first": pa.array(first, pa.list_(pa.int64())), "needed": pa.array(needed, pa.int32())})
 
     described = materialize(documents.mapInArrow(
-        describe, "doc_id bigint, n_shingles bigint, digest binary, first array<bigint>"))
+        describe, "doc_id bigint, n_shingles bigint, digest binary, first array<bigint>, needed int"))
     distinct = materialize(described.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("id")))
     looked_up = described.join(distinct.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").select(
-        F.col("doc_id").alias("id"), F.explode("first").alias("sequence"))
+        F.col("doc_id").alias("id"), "needed", F.explode("first").alias("sequence"))
     common = looked_up.groupBy("sequence").agg(F.count("*").alias("n_documents")).where("n_documents > 1")
     shared = materialize(looked_up.join(materialize(common), "sequence"))
 
     groups = shared.groupBy("id").agg(F.max(F.struct("n_documents", "sequence")).sequence.alias("group"))
-    grouped = materialize(shared.select("id", "sequence").join(groups, "id"))
+    grouped = materialize(shared.select("id", "needed", "sequence").join(groups, "id"))
     matrix = materialize(grouped.select("sequence", F.col("group").alias("other")).distinct())
     sent = (grouped.join(matrix, "sequence").where(F.col("other") <= F.col("group"))
-            .select("id", F.col("other").alias("group"), F.lit(False).alias("member")).distinct())
+            .groupBy("id", "needed", F.col("other").alias("group")).agg(F.count("*").alias("matches")).where("matches >= needed")
+            .select("id", "group", F.lit(False).alias("member")))
     members = grouped.select("id", "group", F.lit(True).alias("member")).distinct()
     sides = materialize(members.unionByName(sent))
     parts = sides.groupBy("group").agg(*(
