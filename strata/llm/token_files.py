@@ -94,8 +94,10 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
         if rows:
             yield block(rows)
 
-    frames = encoded(documents, tokenizer, end_id).mapInArrow(compress, "key bigint, n_ids bigint, frame binary")
-    frames.repartitionByRange("key").sortWithinPartitions("key").mapInArrow(gather, BLOCKS).write.parquet(f"{path}/blocks")
+    # Texts are sorted before they are encoded: finding the ranges reads the input twice, which is cheap only for texts.
+    ordered = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
+    frames = encoded(ordered, tokenizer, end_id).mapInArrow(compress, "key bigint, n_ids bigint, frame binary")
+    frames.mapInArrow(gather, BLOCKS).write.parquet(f"{path}/blocks")
 
 
 def _dictionary(spark: SparkSession, path: str) -> tuple[str, bytes]:
