@@ -42,7 +42,7 @@ ENDINGS = ("stmd", ("re", "ve", "ll"))
 def _character_tables() -> tuple[np.ndarray, np.ndarray]:
     """Class, as the library's patterns see it, and random 64-bit value of every code point."""
     kinds = np.zeros(0x110000, np.uint8)
-    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x40000)]))  # there are none beyond
     for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\s+")):
         for run, _ in Split(Regex(pattern), "removed", invert=True).pre_tokenize_str(every):
             kinds[ord(run[0]):ord(run[-1]) + 1] = kind

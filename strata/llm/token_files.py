@@ -28,7 +28,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.llm.bpe import LibraryEncoder, per_text
+from strata.llm.bpe import LibraryEncoder, per_text, text_chunks
 
 SAMPLE_DOCUMENTS, SAMPLE_IDS, DICTIONARY_BYTES = 1000, 1024, 32768
 #: A block ends with the document that brings it to so many compressed bytes or documents.
@@ -45,6 +45,16 @@ def encoded(documents: DataFrame, tokenizer: str, end_id: int, key: str = "doc_i
     return per_text(documents, "key bigint, ids binary", LibraryEncoder, tokenizer, rows, key, text)
 
 
+def encoded_rows(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Key and ids, with ``end_id``, of every text in batches of keys and texts."""
+    own = LibraryEncoder(tokenizer)
+    for batch in batches:
+        for keys, texts in text_chunks(batch.column(0), batch.column(1)):
+            ids, counts = own.encode(texts)
+            for key, part in zip(keys, np.split(ids, np.cumsum(counts)[:-1]), strict=True):
+                yield key, np.append(part, end_id).astype("<u4")
+
+
 def train_dictionary(documents: DataFrame, tokenizer: str, end_id: int) -> bytes:
     sample = documents.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
     rows = encoded(sample, tokenizer, end_id).select(F.substring("ids", 1, 4 * SAMPLE_IDS)).collect()
@@ -57,6 +67,8 @@ def train_dictionary(documents: DataFrame, tokenizer: str, end_id: int) -> bytes
 @cache
 def _codec(dictionary: bytes) -> tuple[zstandard.ZstdCompressor, zstandard.ZstdDecompressor]:
     shared = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
+    if shared:
+        shared.precompute_compress(level=3)
     return zstandard.ZstdCompressor(level=3, dict_data=shared), zstandard.ZstdDecompressor(dict_data=shared)
 
 
@@ -67,13 +79,6 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
     digest = hashlib.sha256(dictionary).hexdigest()
     spark.createDataFrame([(digest, dictionary)], "sha256 string, dictionary binary").write.parquet(f"{path}/dictionary")
 
-    def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pack = _codec(dictionary)[0]
-        for batch in batches:
-            ids = batch.column(1).to_pylist()
-            yield pa.RecordBatch.from_pydict({"key": batch.column(0), "n_ids": pa.array([len(i) // 4 for i in ids], pa.int64()),
-                                              "frame": pa.array([pack.compress(i) for i in ids], pa.binary())})
-
     def block(rows: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
         keys, counts, frames = zip(*rows, strict=True)
         offsets = np.cumsum([0, *map(len, frames)])
@@ -82,22 +87,20 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
         names = [c.split()[0] for c in BLOCKS.split(", ")]
         return pa.RecordBatch.from_pydict({n: [v] for n, v in zip(names, values, strict=True)})
 
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
-        for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                rows.append(row)
-                size += len(row[2])
-                if size >= BLOCK_BYTES or len(rows) >= BLOCK_DOCUMENTS:
-                    yield block(rows)
-                    rows, size = [], 0
+        for key, ids in encoded_rows(batches, tokenizer, end_id):
+            rows.append((key, len(ids), _codec(dictionary)[0].compress(ids.tobytes())))
+            size += len(rows[-1][2])
+            if size >= BLOCK_BYTES or len(rows) >= BLOCK_DOCUMENTS:
+                yield block(rows)
+                rows, size = [], 0
         if rows:
             yield block(rows)
 
     # Texts are sorted before they are encoded: finding the ranges reads the input twice, which is cheap only for texts.
     ordered = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    frames = encoded(ordered, tokenizer, end_id).mapInArrow(compress, "key bigint, n_ids bigint, frame binary")
-    frames.mapInArrow(gather, BLOCKS).write.parquet(f"{path}/blocks")
+    ordered.mapInArrow(write, BLOCKS).write.parquet(f"{path}/blocks")
 
 
 def _dictionary(spark: SparkSession, path: str) -> tuple[str, bytes]:
