@@ -1,7 +1,6 @@
 """Column expressions shared by the operators; all are built-in JVM expressions, no Python UDFs."""
 
 from strata.functions.columns import (
-    is_subset,
     normalize_vector,
     rounded_score,
     same_label,

@@ -1,7 +1,6 @@
 """Nesting, unnesting, first-row-per-key and relational division.
 
-All operators aggregate with Spark's two-phase (partial, then final) hash
-aggregation, so a hot key is combined on the map side before it is shuffled.
+All operators aggregate in two phases (partial, then final), so a hot key is combined on the map side before it is shuffled.
 """
 
 from __future__ import annotations
@@ -11,9 +10,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Above this many rows a side is not broadcast in a product join.
-BROADCAST_ROW_LIMIT = 100_000
-
 
 def nest(rows: DataFrame, key: str | Sequence[str], fields: Sequence[str], name: str) -> DataFrame:
     """Group ``rows`` by ``key`` into one array of ``struct(fields)`` per key.
@@ -110,9 +106,8 @@ def divide_by_group(groups: DataFrame, candidates: DataFrame, taught: DataFrame,
 
     ``required`` holds ``(group, item)``; the result holds ``(group, who)``
     for every group and candidate related to all of the group's items.
-    Groups in ``groups`` without any item pair with every candidate, which
-    is output-sized by definition; that product broadcasts the group side
-    only when its counted size is small.
+    Groups in ``groups`` without any item pair with every candidate; that
+    product is part of the result.
     """
     need = required.select(group, item).distinct()
     sizes = need.groupBy(group).agg(F.count(F.lit(1)).alias("_need"))
@@ -120,9 +115,4 @@ def divide_by_group(groups: DataFrame, candidates: DataFrame, taught: DataFrame,
     hits = (pairs.join(need, item).groupBy(group, who).agg(F.count(F.lit(1)).alias("_hits"))
             .join(sizes, group).where(F.col("_hits") == F.col("_need")).select(group, who))
     empty = groups.select(group).join(sizes, group, "left_anti").distinct()
-    n_empty = empty.count()
-    if n_empty == 0:
-        return hits
-    side = F.broadcast(empty) if n_empty <= BROADCAST_ROW_LIMIT else empty
-    vacuous = side.crossJoin(candidates.select(who))
-    return hits.unionByName(vacuous)
+    return hits.unionByName(empty.crossJoin(candidates.select(who)))

@@ -39,12 +39,6 @@ def messages(arcs_df: DataFrame, state: DataFrame, value: Column | str) -> DataF
     return arcs_df.join(sender, "src").select(F.col("dst").alias("id"), val.alias("msg"))
 
 
-def update_vertices(state: DataFrame, received: DataFrame, column: str) -> DataFrame:
-    """Replace ``column`` with the received value where one arrived, keep the old value elsewhere."""
-    return (state.join(received, "id", "left")
-            .select("id", F.coalesce(F.col("msg"), F.col(column)).alias(column)))
-
-
 def label_triplets(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """Every edge row with the labels of both ends."""
     src = labels.select(F.col("id").alias("src"), F.col("label").alias("src_label"))

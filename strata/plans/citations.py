@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.columns import rounded_score
-from strata.operators import matrix, ranking
+from strata.operators import graph, matrix, ranking
+from strata.operators.iterate import materialize, release, run_rounds
 from strata.operators.simrank import SimRankResult, pruning_error_bound, simrank
 from strata.session import scratch_path
 from strata.sources.citations import read_citation_records
@@ -321,3 +322,47 @@ MUTUAL_CITATIONS_SQL = f"""
 WITH {EDGES_CTE}
 SELECT x.src AS a, x.dst AS b FROM e x JOIN e y ON y.src = x.dst AND y.dst = x.src WHERE x.src < x.dst
 """
+
+
+def pagerank(edges: DataFrame, damping: float = 0.85, change: float = 1e-5, max_rounds: int = 1000) -> DataFrame:
+    """``(id, rank)`` over distinct ``edges(src, dst)``; ranks sum to the number of vertices.
+
+    Papers that cite nothing spread their rank evenly, which only scales all ranks.
+    So influence is passed along the citations alone, round by round until the largest
+    amount that arrives anywhere is below ``change``, and scaled at the end.
+    """
+    cited = edges.groupBy("src").agg(F.count("*").alias("_out"))
+    shares = materialize(edges.join(cited, "src").select("src", "dst", (F.lit(damping) / F.col("_out")).alias("share")))
+    start = graph.vertices(edges).select("id", F.lit(1.0).alias("passed"), F.lit(1.0).alias("total"))
+
+    def step(state: DataFrame, _r: int) -> DataFrame:
+        senders = state.where("passed > 0").select(F.col("id").alias("src"), "passed")
+        heard = shares.join(senders, "src").groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("share") * F.col("passed")).alias("_new"))
+        new = F.coalesce("_new", F.lit(0.0))
+        return state.join(heard, "id", "left").select("id", new.alias("passed"), (F.col("total") + new).alias("total"))
+
+    state, _ = run_rounds(start, step, max_rounds, measure=lambda _, now: now.agg(F.max("passed")).first()[0] or 0.0,
+                          stop=lambda passed: passed < change)
+    release(edges.sparkSession, shares)
+    sums = state.agg(F.count("*").alias("n"), F.sum("total").alias("sum")).first()
+    return state.select("id", (F.col("total") * F.lit(sums.n / (sums.sum or 1.0))).alias("rank"))
+
+
+def paper_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    """PageRank of every paper that cites or is cited."""
+    return pagerank(citation_edges(spark, root))
+
+
+def co_cited_papers(spark: SparkSession, root: str) -> DataFrame:
+    """For every two papers that some paper cites together, the number of papers that cite both."""
+    edges = citation_edges(spark, root)
+    other = edges.select("src", F.col("dst").alias("b"))
+    return (edges.withColumnRenamed("dst", "a").join(other, "src").where("a < b")
+            .groupBy("a", "b").agg(F.count("*").alias("citing_both")))
+
+
+CO_CITED_PAPERS_SQL = f"""
+WITH edges AS ({CITATION_EDGES_SQL})
+SELECT x.dst AS a, y.dst AS b, count(*) AS citing_both
+FROM edges x JOIN edges y ON x.src = y.src AND x.dst < y.dst GROUP BY ALL
+"""

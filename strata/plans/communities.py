@@ -13,6 +13,7 @@ DuckDB SQL (iterations unrolled) for the tests.
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,8 @@ from strata.sources import edges as edge_io
 from strata.sources.schemas import EDGE
 from strata.sources.tables import read_table, table_path
 
+LOG = logging.getLogger(__name__)
+
 LPA_ROUNDS = 5
 MIN_LABEL_ROUNDS = 5
 DIFFUSION_ROUNDS = 10
@@ -98,14 +101,15 @@ def _star_parents(links: DataFrame) -> DataFrame:
     return links.groupBy(F.col("hi").alias("id")).agg(F.min("lo").alias("m"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, parents: DataFrame) -> DataFrame:
     """Link every vertex to the smallest neighbour of each smaller neighbour.
 
     For a link ``hi > lo`` the smallest vertex around ``lo`` (itself
-    included) is ``m(lo)``; the link is replaced by ``(hi, m(lo))``.
+    included) is ``m(lo)``; the link is replaced by ``(hi, m(lo))``. ``parents``
+    are the stored minima: late rounds link nearly everything to one vertex, and
+    Spark splits its rows only if no aggregation stands between shuffle and join.
     """
-    parents = _star_parents(links).withColumnRenamed("id", "lo")
-    return (links.join(parents, "lo", "left")
+    return (links.join(parents.withColumnRenamed("id", "lo"), "lo", "left")
             .select("hi", F.coalesce(F.col("m"), F.col("lo")).alias("lo"))
             .distinct())
 
@@ -163,7 +167,9 @@ def components(edges: DataFrame, max_rounds: int = 1_000) -> tuple[DataFrame, in
         if rounds == max_rounds:
             raise RuntimeError(f"components did not settle within {max_rounds} rounds")
         rounds += 1
-        large = materialize(_large_star(links))
+        parents = materialize(_star_parents(links))
+        large = materialize(_large_star(links, parents))
+        release(spark, parents)
         release(spark, links)
         links = materialize(_small_star(large))
         release(spark, large)
@@ -410,6 +416,7 @@ def detect_communities_lpa(spark: SparkSession, edges_path: str, out_path: str,
     labels, _ = label_propagation(edges, rounds)
     tri = graph.label_triplets(edges, labels)
     intra = tri.agg(F.sum(same_label(F.col("src_label"), F.col("dst_label")))).first()[0] or 0
+    LOG.info("%d edges lie inside communities", intra)
     edge_io.write_labels_csv(labels, out_path)
     return LpaReport(labels, int(intra), out_path)
 
@@ -421,6 +428,7 @@ def detect_communities_min_label(spark: SparkSession, edges_path: str, fmt: str
     edges = edge_io.read_edges(spark, edges_path, fmt, header)
     labels = min_label_propagation(edges, rounds)
     score = modularity_of(edges, labels).first()
+    LOG.info("modularity is %.6f (halved formula: %.6f)", score["newman"], score["half"])
     return MinLabelReport(community_sizes_of(labels), float(score["newman"]), float(score["half"]))
 
 

@@ -204,7 +204,8 @@ def flattened_enrollments(spark: SparkSession, root: str) -> DataFrame:
     exploding the arrays.
     """
     enrollment = tables.enrollments(spark, root)
-    codes = course_codes(tables.courses(spark, root)).withColumnRenamed("code", "course_id")
+    # Repeats don't matter here, and without a distinct() Spark can split a popular course.
+    codes = tables.courses(spark, root).select(F.col("code").alias("course_id"))
     return (enrollment.join(codes, "course_id", "left_semi")
             .select(F.col("course_id").alias("code"), "roll_no", "semester"))
 
@@ -219,7 +220,7 @@ FROM (SELECT code, unnest(enrollments) AS e FROM course_documents)
 def orphan_enrollments(spark: SparkSession, root: str) -> DataFrame:
     """Enrollment rows whose course_id equals no course code exactly; kept aside, unchanged."""
     enrollment = tables.enrollments(spark, root)
-    codes = course_codes(tables.courses(spark, root)).withColumnRenamed("code", "course_id")
+    codes = tables.courses(spark, root).select(F.col("code").alias("course_id"))
     return enrollment.join(codes, "course_id", "left_anti").select(*enrollment.columns)
 
 

@@ -14,7 +14,7 @@ def read_edges(spark: SparkSession, path: str, fmt: str = "csv", header: bool =
 
     CSV is read in ``FAILFAST`` mode, so a non-integer id aborts the load; a
     missing id (an empty field, which FAILFAST lets through as NULL) aborts it
-    too, through ``raise_error`` evaluated in the scan's projection.
+    too, through ``raise_error`` in a filter, which no choice of columns skips.
     """
     if fmt == "csv":
         df = read_table(spark, path, EDGE, "csv", header=str(header).lower(), mode="FAILFAST")
@@ -26,11 +26,8 @@ def read_edges(spark: SparkSession, path: str, fmt: str = "csv", header: bool =
 def reject_null_ids(edges: DataFrame) -> DataFrame:
     """Fail the job on an edge with a NULL end, instead of dropping or keeping it."""
     bad = F.col("src").isNull() | F.col("dst").isNull()
-    return edges.select(
-        F.when(bad, F.raise_error(F.lit("edge list holds a missing vertex id")))
-        .otherwise(F.col("src")).cast("long").alias("src"),
-        F.col("dst"),
-    )
+    missing = F.raise_error(F.lit("edge list holds a missing vertex id")).cast("boolean")
+    return edges.select("src", "dst").where(F.when(bad, missing).otherwise(F.lit(True)))
 
 
 def with_unit_weight(edges: DataFrame) -> DataFrame:

@@ -15,10 +15,11 @@ from strata.sources.schemas import CITATION_RECORD
 
 
 def start_graph_stream(spark: SparkSession, source: str, store: str, checkpoint: str,
-                       fmt: str = "parquet", files_per_trigger: int = 1, available_now: bool = True):
-    """Start the stream from ``source`` (files of citation records) into the stored graph."""
+                       fmt: str = "parquet", files_per_trigger: int = 1, available_now: bool = True,
+                       pattern: str = "*"):
+    """Start the stream from the files in ``source`` whose names match ``pattern`` into the stored graph."""
     stream = (spark.readStream.format(fmt).schema(CITATION_RECORD)
-              .option("maxFilesPerTrigger", files_per_trigger).load(source))
+              .option("maxFilesPerTrigger", files_per_trigger).option("pathGlobFilter", pattern).load(source))
 
     def upsert(batch: DataFrame, _batch_id: int) -> None:
         upsert_records(spark, batch, store)
@@ -29,9 +30,9 @@ def start_graph_stream(spark: SparkSession, source: str, store: str, checkpoint:
 
 
 def stream_load_graph(spark: SparkSession, source: str, store: str, checkpoint: str,
-                      fmt: str = "parquet") -> DataFrame:
+                      fmt: str = "parquet", pattern: str = "*") -> DataFrame:
     """Run the stream over everything available now and return the stored edge table."""
-    query = start_graph_stream(spark, source, store, checkpoint, fmt)
+    query = start_graph_stream(spark, source, store, checkpoint, fmt, pattern=pattern)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
