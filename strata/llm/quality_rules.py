@@ -131,11 +131,12 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, most: int) -> DataF
 
 
 def _thresholds(sample: DataFrame, names: list[str], steps: int = 24) -> dict[str, list[float]]:
-    """Candidate thresholds: quantiles of each feature among rejected and among all documents."""
+    """Candidate thresholds: halfway between the quantiles of each feature among good and among bad documents."""
     points = [k / steps for k in range(steps + 1)]
-    row = sample.agg(*(F.percentile_approx(F.when(F.col("bad") == 1, F.col(n)) if bad else F.col(n), points).alias(f"{n}_{bad}")
+    row = sample.agg(*(F.percentile_approx(F.when(F.col("bad") == bad, F.col(n)), points).alias(f"{n}_{bad}")
                        for n in names for bad in (0, 1))).first()
-    return {n: sorted({*(row[f"{n}_0"] or []), *(row[f"{n}_1"] or [])}) for n in names}
+    seen = {n: sorted({*(row[f"{n}_0"] or []), *(row[f"{n}_1"] or [])}) for n in names}
+    return {n: [(a + b) / 2 for a, b in zip(v, v[1:], strict=False)] for n, v in seen.items()}
 
 
 def _best_literal(rows: DataFrame, thresholds: dict[str, list[float]]) -> Literal | None:

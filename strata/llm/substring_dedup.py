@@ -137,7 +137,10 @@ def repeated_spans(documents: DataFrame, window: int = 50) -> DataFrame:
 
 
 def deduplicated(documents: DataFrame, window: int = 50) -> DataFrame:
-    """Documents without repeated passages, with ``n_words`` before and ``n_removed``. Other columns stay."""
+    """Documents without repeated passages, with ``n_words`` before and ``n_removed``.
+
+    Other columns stay; columns that already have these two names are replaced.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
             texts, counts, removed = [], [], []
@@ -155,10 +158,10 @@ def deduplicated(documents: DataFrame, window: int = 50) -> DataFrame:
                 "doc_id": chunk.column(0), "text": pa.array(texts, pa.string()), "n_words": pa.array(counts, pa.int64()),
                 "n_removed": pa.array(removed, pa.int64()), "other": chunk.column(3)})
 
-    spans = repeated_spans(documents, window).withColumnRenamed("doc_id", "_doc_id")
-    others = [c for c in documents.columns if c not in ("doc_id", "text")]
+    spans = repeated_spans(documents, window).toDF("_doc_id", "_spans")
+    others = [c for c in documents.columns if c not in ("doc_id", "text", "n_words", "n_removed")]
     rows = documents.join(spans, F.col("doc_id") == F.col("_doc_id"), "left").select(
-        "doc_id", "text", "spans", F.struct(F.lit(0).alias("_"), *others).alias("other"))
+        "doc_id", "text", "_spans", F.struct(F.lit(0).alias("_"), *others).alias("other"))
     kind = rows.schema["other"].dataType.simpleString()
     done = rows.mapInArrow(run, f"doc_id bigint, text string, n_words bigint, n_removed bigint, other {kind}")
     return done.select("doc_id", "text", *(F.col("other")[c].alias(c) for c in others), "n_words", "n_removed")
