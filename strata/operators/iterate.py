@@ -12,27 +12,39 @@ twice: once to count it and once more to write it.) Only per-round scalars
 from __future__ import annotations
 
 from collections.abc import Callable
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from strata.session import scratch_path
 
-_WRITTEN: dict[int, str] = {}
+#: The folder written for each DataFrame that ``materialize`` returned.
+_WRITTEN: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to a fresh Parquet folder in the shared checkpoint folder and read it back."""
+def materialize(df: DataFrame, *partitions: str) -> DataFrame:
+    """Write ``df`` to a fresh Parquet folder in the shared checkpoint folder and read it back.
+
+    With ``partitions``, a filter on these columns reads only the files of matching rows.
+    """
     spark = df.sparkSession
     path = scratch_path(spark, "state")
-    df.write.parquet(path)
-    out = spark.read.parquet(path)
-    _WRITTEN[id(out)] = path
+    df.write.partitionBy(*partitions).parquet(path)
+    out = spark.read.schema(df.schema).parquet(path)
+    _WRITTEN[out] = path
     return out
 
 
+def hand_over(state: DataFrame, derived: DataFrame) -> DataFrame:
+    """Return ``derived``, which reads ``state``; releasing it now deletes what was written for ``state``."""
+    if path := _WRITTEN.pop(state, None):
+        _WRITTEN[derived] = path
+    return derived
+
+
 def release(spark: SparkSession, state: DataFrame) -> None:
     """Delete the folder ``materialize`` wrote for ``state``; other DataFrames are left alone."""
-    path = _WRITTEN.pop(id(state), None)
+    path = _WRITTEN.pop(state, None)
     if path is None:
         return
     jvm = spark.sparkContext._jvm

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.operators.iterate import materialize
+from strata.operators.iterate import hand_over, materialize
 
 POSITION_BITS = 33  # monotonically_increasing_id keeps the partition id above bit 33
 
@@ -54,12 +54,12 @@ def row_positions(df: DataFrame, index: str = "_row") -> DataFrame:
     Same construction as ``dense_index`` without the sort: positions within
     each input partition plus per-partition offsets.
     """
-    local = materialize(df.select("*", F.spark_partition_id().alias("_part"),
-                                  F.monotonically_increasing_id().alias("_mid")))
-    local = local.withColumn(
+    written = materialize(df.select("*", F.spark_partition_id().alias("_part"),
+                                    F.monotonically_increasing_id().alias("_mid")))
+    local = written.withColumn(
         "_pos", F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), POSITION_BITS))
     counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"))
-    return (local.join(F.broadcast(offsets), "_part")
-            .withColumn(index, (F.col("_offset") + F.col("_pos")).cast("long"))
-            .drop("_part", "_mid", "_pos", "_offset"))
+    return hand_over(written, local.join(F.broadcast(offsets), "_part")
+                     .withColumn(index, (F.col("_offset") + F.col("_pos")).cast("long"))
+                     .drop("_part", "_mid", "_pos", "_offset"))

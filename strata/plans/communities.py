@@ -75,7 +75,9 @@ def label_propagation(edges: DataFrame, rounds: int = LPA_ROUNDS,
         return best.select("id", (-F.col("b.neg")).alias("label"))
 
     measure = count_changes if trace else None
-    return run_rounds(initial_labels(edges), step, rounds, measure=measure)
+    labels, changes = run_rounds(initial_labels(edges), step, rounds, measure=measure)
+    release(edges.sparkSession, arcs)
+    return labels, changes
 
 
 def min_label_propagation(edges: DataFrame, rounds: int = MIN_LABEL_ROUNDS) -> DataFrame:
@@ -93,6 +95,7 @@ def min_label_propagation(edges: DataFrame, rounds: int = MIN_LABEL_ROUNDS) -> D
         return heard.unionByName(own).groupBy("id").agg(F.min("msg").alias("label"))
 
     labels, _ = run_rounds(initial_labels(edges), step, rounds)
+    release(edges.sparkSession, arcs)
     return labels
 
 
@@ -202,6 +205,7 @@ def min_label_components(edges: DataFrame, max_rounds: int = 100_000) -> tuple[D
         release(state.sparkSession, state)
         state = nxt
         if state.where("moved").limit(1).count() == 0:
+            release(state.sparkSession, arcs)
             return state.select("id", "label"), r
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")
 
@@ -225,6 +229,7 @@ def membership_diffusion_vectors(edges: DataFrame, k: int = DIFFUSION_K, seed: i
         return summed.select("id", normalize_vector(F.col("total")).alias("membership"))
 
     state, _ = run_rounds(start, step, rounds)
+    release(edges.sparkSession, arcs)
     return state
 
 

@@ -1,7 +1,7 @@
 """A stored citation graph: a vertex table and an edge table, loaded by idempotent upserts.
 
 Each batch appends only ids and pairs not stored yet (a left anti-join with
-the stored table), vertices before edges. Replaying a batch, or the whole
+the stored table; missing ids count as equal), vertices before edges. Replaying a batch, or the whole
 input, therefore adds nothing, and a load interrupted between the two
 appends is repaired by replaying the same batch. One writer at a time is
 assumed.
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.operators.iterate import materialize, release
 from strata.operators.ranking import row_positions
 
 VERTEX_SCHEMA = T.StructType([T.StructField("id", T.LongType())])
@@ -41,40 +42,59 @@ def _ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
 
 
 def record_vertices(records: DataFrame) -> DataFrame:
-    """Every id in a set of records: citing papers and cited ids."""
-    cited = records.select(F.explode("reference").alias("id"))
-    return records.select(F.col("paper").alias("id")).unionByName(cited).distinct()
+    """Every id in a set of records, citing papers and cited ids, with the first batch that has it."""
+    cited = records.select("_batch", F.explode("reference").alias("id"))
+    ids = records.select("_batch", F.col("paper").alias("id")).unionByName(cited)
+    return ids.groupBy("id").agg(F.min("_batch").alias("_batch"))
 
 
 def record_edges(records: DataFrame) -> DataFrame:
-    """Distinct ``(src, dst)`` citing -> cited pairs of a set of records."""
-    return records.select(F.col("paper").alias("src"), F.explode("reference").alias("dst")).distinct()
+    """Every citing -> cited pair ``(src, dst)`` of a set of records, with the first batch that has it."""
+    pairs = records.select("_batch", F.col("paper").alias("src"), F.explode("reference").alias("dst"))
+    return pairs.groupBy("src", "dst").agg(F.min("_batch").alias("_batch"))
+
+
+def _unseen(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows whose ids the stored table doesn't hold."""
+    same = [rows[c].eqNullSafe(stored[c]) for c in stored.columns]
+    return rows.join(stored, same, "left_anti")
 
 
 def upsert_records(spark: SparkSession, records: DataFrame, store: str) -> None:
     """Add one batch of records to the stored graph: unseen vertices first, then unseen edges."""
     _ensure_table(spark, vertices_path(store), VERTEX_SCHEMA)
     _ensure_table(spark, edges_path(store), EDGE_SCHEMA)
-    stored_v = spark.read.schema(VERTEX_SCHEMA).parquet(vertices_path(store))
-    record_vertices(records).join(stored_v, "id", "left_anti") \
-        .write.mode("append").parquet(vertices_path(store))
-    stored_e = spark.read.schema(EDGE_SCHEMA).parquet(edges_path(store))
-    record_edges(records).join(stored_e, ["src", "dst"], "left_anti") \
-        .write.mode("append").parquet(edges_path(store))
+    records = records.withColumn("_batch", F.lit(0))
+    vertices, edges = read_graph(spark, store)
+    _unseen(record_vertices(records), vertices).drop("_batch").write.mode("append").parquet(vertices_path(store))
+    _unseen(record_edges(records), edges).drop("_batch").write.mode("append").parquet(edges_path(store))
 
 
 def load_graph(spark: SparkSession, records: DataFrame, store: str, batch_size: int = 10_000) -> None:
     """Upsert ``records`` into the store in batches of ``batch_size`` records, in scan order.
 
-    Records are numbered once (a checkpointed table), so every batch is a
-    stable slice that can be replayed. The result does not depend on the
-    batch order or size; a larger ``batch_size`` means fewer, larger jobs.
+    One pass finds the first batch of every id and pair, and one comparison with
+    the stored tables leaves the new ones, stored by batch. Each batch then reads
+    and appends only its own rows, so the work grows with the records, not with
+    records times batches. Loading again after an interruption adds what is
+    missing. The result does not depend on the batch order or size; a larger
+    ``batch_size`` means fewer, larger appends.
     """
+    _ensure_table(spark, vertices_path(store), VERTEX_SCHEMA)
+    _ensure_table(spark, edges_path(store), EDGE_SCHEMA)
     numbered = row_positions(records.select("paper", "reference"))
-    total = numbered.count()
-    for start in range(0, total, batch_size):
-        batch = numbered.where((F.col("_row") >= start) & (F.col("_row") < start + batch_size))
-        upsert_records(spark, batch.select("paper", "reference"), store)
+    batched = numbered.withColumn("_batch", F.floor(F.col("_row") / batch_size))
+    vertices, edges = read_graph(spark, store)
+    new_vertices, new_edges = (
+        materialize(_unseen(rows, stored).repartitionByRange("_batch", *stored.columns), "_batch")
+        for rows, stored in ((record_vertices(batched), vertices), (record_edges(batched), edges)))
+    release(spark, numbered)
+    batches = new_vertices.select("_batch").union(new_edges.select("_batch")).distinct().orderBy("_batch")
+    for (batch,) in batches.collect():
+        for rows, path in ((new_vertices, vertices_path(store)), (new_edges, edges_path(store))):
+            rows.where(F.col("_batch") == batch).drop("_batch").write.mode("append").parquet(path)
+    release(spark, new_vertices)
+    release(spark, new_edges)
 
 
 def read_graph(spark: SparkSession, store: str) -> tuple[DataFrame, DataFrame]:

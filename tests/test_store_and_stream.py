@@ -2,8 +2,11 @@
 
 import os
 import tempfile
+from collections import Counter
 
 from strata.plans import citations as P
+from strata.plans import communities
+from strata.session import checkpoint_root
 from strata.sources.graph_store import load_graph, read_graph, upsert_records
 from strata.streaming.citations import start_graph_stream, stream_load_graph
 from tests.helpers import data_root
@@ -35,6 +38,31 @@ def test_load_is_idempotent_and_order_free(spark):
     assert table_rows(read_graph(spark, other)[1]) == want_e
 
 
+def test_replay_adds_nothing_for_missing_ids(spark):
+    recs = spark.createDataFrame([(1, [2, None]), (None, [2]), (3, None), (1, [2, 2])], "paper bigint, reference array<bigint>")
+    store = fresh("store") + "/g"
+    for _ in range(2):
+        load_graph(spark, recs, store, batch_size=1)
+        upsert_records(spark, recs, store)
+    vertices, edges = read_graph(spark, store)
+    assert Counter(map(tuple, vertices.collect())) == Counter([(1,), (2,), (3,), (None,)])
+    assert Counter(map(tuple, edges.collect())) == Counter([(1, 2), (1, None), (None, 2)])
+
+
+def test_jobs_leave_only_their_result_in_the_checkpoint_folder(spark):
+    root = checkpoint_root(spark).removeprefix("file:")
+    os.makedirs(root, exist_ok=True)
+    before = set(os.listdir(root))
+    load_graph(spark, P.records(spark, data_root("sf0.001")), fresh("store") + "/g")
+    assert set(os.listdir(root)) == before
+    edges = spark.createDataFrame([(1, 2), (2, 3), (4, 5)], "src bigint, dst bigint")
+    for job in (communities.label_propagation, communities.min_label_propagation, communities.membership_diffusion_vectors):
+        before = set(os.listdir(root))
+        result = job(edges)
+        assert len(set(os.listdir(root)) - before) == 1, job.__name__
+        del result
+
+
 def test_stream_resumes_after_restart(spark):
     root = data_root("sf0.001")
     recs = P.records(spark, root)
