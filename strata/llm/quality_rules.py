@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 
 from strata.operators.iterate import materialize
 
-WHITE_SPACE = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
 
 
@@ -35,7 +34,8 @@ def _repeated_words(words: Column) -> Column:
     """How many words lie in a window of three that occurs more than once.
 
     Windows are sorted by hash, so equal ones are neighbours; each repeated window
-    then counts the words up to the next repeated one, three at most.
+    then counts the words up to the next repeated one, three at most. Most texts
+    repeat none and skip the sorting.
     """
     def positions(ordered: Column) -> Column:
         def twin(x: Column, k: Column) -> Column:
@@ -46,25 +46,29 @@ def _repeated_words(words: Column) -> Column:
         spans = F.transform(at, lambda k, i: F.least(F.lit(3), F.coalesce(F.get(at, i + 1) - k, F.lit(3))))
         return F.aggregate(spans, F.lit(0), lambda total, n: total + n)
 
-    def window(word: Column, k: Column) -> Column:
-        return F.struct(F.xxhash64(word, F.get(words, k + 1), F.get(words, k + 2)).alias("h"), k.alias("k"))
+    def repeated(hashes: Column) -> Column:
+        windows = F.transform(hashes, lambda h, k: F.struct(h.alias("h"), k.alias("k")))
+        found = bind(F.sort_array(windows), lambda ordered: bind(F.sort_array(positions(ordered)), covered))
+        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), F.lit(0)).otherwise(found)
 
-    windows = F.transform(F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0))), window)
-    return bind(F.sort_array(windows), lambda ordered: bind(F.sort_array(positions(ordered)), covered))
+    starts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
+    return bind(F.transform(starts, lambda word, k: F.xxhash64(word, F.get(words, k + 1), F.get(words, k + 2))), repeated)
 
 
 def text_statistics(text: Column) -> Column:
     """A struct of counts over the whole text. Words are runs of anything but ASCII white space."""
     def counts(text: Column) -> Column:
-        solid = F.translate(text, WHITE_SPACE, "")
-        lines = F.filter(F.split(text, "\n"), lambda line: F.translate(line, WHITE_SPACE, "") != "")
-        words = F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda word: word != "")
-        repeated_lines = bind(lines, lambda x: F.struct(F.size(x).alias("n"), (F.size(x) - F.size(F.array_distinct(x))).alias("again")))
-        return bind(F.struct(words.alias("words"), repeated_lines.alias("lines")), lambda x: F.struct(
-            F.size(x.words).cast("bigint").alias("n_words"), F.length(solid).cast("bigint").alias("word_chars"),
-            (F.length(solid) - F.length(F.translate(solid, SYMBOLS, ""))).cast("bigint").alias("n_symbols"),
+        words = F.array_remove(F.split(text, r"[\x20\x09-\x0D]+"), "")
+        lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+        of_words = bind(words, lambda words: F.struct(
+            F.size(words).alias("n"), F.array_join(words, "").alias("solid"), _repeated_words(words).alias("again")))
+        of_lines = bind(lines, lambda lines: F.struct(
+            F.size(lines).alias("n"), (F.size(lines) - F.size(F.array_distinct(lines))).alias("again")))
+        return bind(F.struct(of_words.alias("words"), of_lines.alias("lines")), lambda x: F.struct(
+            x.words.n.cast("bigint").alias("n_words"), F.length(x.words.solid).cast("bigint").alias("word_chars"),
+            (F.length(x.words.solid) - F.length(F.translate(x.words.solid, SYMBOLS, ""))).cast("bigint").alias("n_symbols"),
             x.lines.n.cast("bigint").alias("n_lines"), x.lines.again.cast("bigint").alias("n_dup_lines"),
-            bind(x.words, _repeated_words).cast("bigint").alias("n_repeat_words")))
+            x.words.again.cast("bigint").alias("n_repeat_words")))
 
     return bind(F.coalesce(text, F.lit("")), counts)
 
