@@ -63,3 +63,19 @@ def row_positions(df: DataFrame, index: str = "_row") -> DataFrame:
     return hand_over(written, local.join(F.broadcast(offsets), "_part")
                      .withColumn(index, (F.col("_offset") + F.col("_pos")).cast("long"))
                      .drop("_part", "_mid", "_pos", "_offset"))
+
+
+def max_before(df: DataFrame, order: str, value: str, result: str, partitions: int | None = None) -> DataFrame:
+    """Add the largest non-NULL ``value`` among all rows with a smaller ``order``, a whole number.
+
+    Rows are stored in ranges of ``order``. A row's answer is the larger of the maximum
+    of all earlier ranges and that of the earlier rows of its own range, so only one row
+    per range is ever gathered.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = materialize(df.repartitionByRange(n, order).withColumn("_part", F.spark_partition_id()))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = ranges.groupBy("_part").agg(F.max(value).alias("_top")).select("_part", F.max("_top").over(before).alias("_earlier"))
+    within = Window.partitionBy("_part").orderBy(order).rangeBetween(Window.unboundedPreceding, -1)
+    return hand_over(ranges, ranges.join(F.broadcast(earlier), "_part").select(
+        *df.columns, F.greatest("_earlier", F.max(value).over(within)).alias(result)))

@@ -23,7 +23,8 @@ from strata.operators.simrank import SimRankResult, pruning_error_bound, simrank
 from strata.session import scratch_path
 from strata.sources.citations import read_citation_records
 from strata.sources.graph_store import load_graph, read_graph
-from strata.sources.tables import table_path
+from strata.sources.schemas import PAPER_QUERY
+from strata.sources.tables import read_table, table_path
 
 DECAY = 0.9
 TOLERANCE = 1e-4
@@ -366,3 +367,56 @@ WITH edges AS ({CITATION_EDGES_SQL})
 SELECT x.dst AS a, y.dst AS b, count(*) AS citing_both
 FROM edges x JOIN edges y ON x.src = y.src AND x.dst < y.dst GROUP BY ALL
 """
+
+
+def paper_queries(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, table_path(root, "paper_queries"), PAPER_QUERY)
+
+
+def simrank_between(edges: DataFrame, papers: DataFrame, rounds: int = 5) -> DataFrame:
+    """Exact SimRank of ``rounds`` rounds for all pairs among ``papers(id)``.
+
+    A score depends on the papers that cite either paper, those that cite them, and so on,
+    one step per round. All other papers are left out of the scoring.
+    """
+    papers = papers.where("id is not null").distinct()
+
+    def with_citing(known: DataFrame, _r: int) -> DataFrame:
+        citing = edges.join(known.withColumnRenamed("id", "dst"), "dst", "left_semi").select(F.col("src").alias("id"))
+        return known.unionByName(citing).distinct()
+
+    needed, _ = run_rounds(papers, with_citing, rounds - 1)
+    pairs = simrank(edges.join(needed.withColumnRenamed("id", "dst"), "dst", "left_semi").select("src", "dst"),
+                    DECAY, rounds, tolerance=None).pairs
+    for end in ("a", "b"):
+        pairs = pairs.join(papers.withColumnRenamed("id", end), end, "left_semi")
+    return pairs.where("a != b and score > 0").select("a", "b", "score")
+
+
+def simrank_for_papers(spark: SparkSession, root: str) -> DataFrame:
+    """Five-round SimRank between the papers of the lookup list."""
+    return simrank_between(citation_edges(spark, root), paper_queries(spark, root).select(F.col("paper").alias("id")))
+
+
+def answer_lookups(requests: DataFrame, stored: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The ``k`` most similar papers for every request ``(query_id, paper)``, from stored ``(a, b, score)``."""
+    asked = requests.select(F.col("paper").alias("a")).distinct()
+    scored = stored.join(asked, "a", "left_semi").select(F.col("a").alias("paper"), F.col("b").alias("similar"),
+                                                         rounded_score(F.col("score")).alias("score"))
+    best = ranking.top_k_per_group(scored.where("score > 0"), "paper", [F.col("score").desc(), F.col("similar").asc()], k)
+    return requests.join(best, "paper").select("query_id", "paper", "similar", "score", F.col("rank").cast("int").alias("rank"))
+
+
+def similar_paper_lookups(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Score the citation graph once, store the scores, and answer every lookup from them.
+
+    ``out_dir``, by default a new folder in the checkpoint folder, receives ``scores``, sorted
+    by paper for later lookups with ``answer_lookups``, and ``rejected``: requests for no
+    paper or for one outside the graph.
+    """
+    out = out_dir or scratch_path(spark, "paper-lookups")
+    edges, requests = citation_edges(spark, root), paper_queries(spark, root)
+    simrank(edges, DECAY, MAX_ROUNDS, TOLERANCE).pairs.repartitionByRange("a").sortWithinPartitions("a").write.parquet(f"{out}/scores")
+    known = graph.vertices(edges).withColumnRenamed("id", "paper")
+    requests.join(known, "paper", "left_anti").select("query_id", "paper").write.parquet(f"{out}/rejected")
+    return answer_lookups(requests.join(known, "paper", "left_semi"), spark.read.parquet(f"{out}/scores"))

@@ -16,7 +16,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -570,3 +570,49 @@ SELECT label, degree_sum - 2 * internal_edges AS cut_edges, degree_sum AS volume
        CASE WHEN least(degree_sum, 2 * m - degree_sum) > 0
             THEN (degree_sum - 2 * internal_edges) / least(degree_sum, 2 * m - degree_sum) END AS conductance
 FROM stats, mm"""
+
+
+def network_profile(edges: DataFrame) -> DataFrame:
+    """One row: nodes, distinct links, density, triangles and transitivity.
+
+    Each link points from its end with fewer links to the other, so that even a hub
+    starts few of the two-link paths that a third link may close.
+    """
+    links = materialize(edges.where("src != dst").select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct())
+    degrees = materialize(graph.degrees(links))
+    ends = (links.join(degrees.toDF("src", "_s"), "src").join(degrees.toDF("dst", "_d"), "dst")
+            .select(F.struct("_s", "src").alias("s"), F.struct(F.col("_d").alias("_s"), F.col("dst").alias("src")).alias("d")))
+    pointed = materialize(ends.select(F.least("s", "d").src.alias("start"), F.greatest("s", "d").src.alias("src")))
+    paths = pointed.join(pointed.withColumnRenamed("src", "dst"), "start").where("src < dst")
+    counts = [graph.vertices(edges).agg(F.count("*").alias("nodes")), links.agg(F.count("*").alias("edges")),
+              paths.join(links, ["src", "dst"], "left_semi").agg(F.count("*").alias("triangles")),
+              degrees.agg(F.sum(F.expr("degree * (degree - 1) div 2")).alias("paths"))]
+    row = counts[0]
+    for count in counts[1:]:
+        row = row.unionByName(count, allowMissingColumns=True)
+    row = row.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in row.columns))
+
+    def ratio(part: str, whole: str) -> Column:
+        return F.coalesce(F.try_divide(F.expr(part).cast("double"), F.expr(whole).cast("double")), F.lit(0.0))
+
+    return row.select("nodes", "edges", ratio("2 * edges", "nodes * (nodes - 1)").alias("density"),
+                      "triangles", ratio("3 * triangles", "paths").alias("transitivity"))
+
+
+def developer_network_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Size, density and transitivity of the developer network."""
+    return network_profile(social_edges(spark, root))
+
+
+DEVELOPER_NETWORK_PROFILE_SQL = """
+WITH links AS (SELECT DISTINCT least(src, dst) AS a, greatest(src, dst) AS b FROM social_edges WHERE src != dst),
+degrees AS (SELECT id, count(*) AS d FROM (SELECT a AS id FROM links UNION ALL SELECT b FROM links) GROUP BY id),
+counts AS (SELECT
+  (SELECT count(*) FROM (SELECT src FROM social_edges UNION SELECT dst FROM social_edges)) AS nodes,
+  (SELECT count(*) FROM links) AS edges,
+  (SELECT count(*) FROM links x JOIN links y ON y.a = x.b JOIN links z ON z.a = x.a AND z.b = y.b) AS triangles,
+  (SELECT sum(d * (d - 1) / 2) FROM degrees) AS paths)
+SELECT nodes, edges, coalesce(2.0::DOUBLE * edges / nullif(nodes * (nodes - 1), 0), 0) AS density,
+       triangles, coalesce(3.0::DOUBLE * triangles / nullif(paths, 0), 0) AS transitivity
+FROM counts
+"""

@@ -520,9 +520,9 @@ def migrate(spark: SparkSession, root: str, out_dir: str, fmt: str = "parquet")
     return result
 
 
-def university_migration(spark: SparkSession, root: str) -> DataFrame:
-    """The whole migration into a fresh folder under the session's shared checkpoint folder."""
-    return migrate(spark, root, scratch_path(spark, "collections"))
+def university_migration(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """The whole migration into ``out_dir``, by default a fresh folder under the session's shared checkpoint folder."""
+    return migrate(spark, root, out_dir or scratch_path(spark, "collections"))
 
 
 UNIVERSITY_MIGRATION_SQL = """

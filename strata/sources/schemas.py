@@ -39,6 +39,8 @@ ENROLLMENT = T.StructType([
     T.StructField("registered_at", T.TimestampType()),
 ])
 
+ENROLLMENT_LOG = T.StructType([T.StructField("arrival_no", T.LongType()), *ENROLLMENT.fields])
+
 ENROLLMENT_ELEMENT = T.StructType([
     T.StructField("roll_no", T.LongType()),
     T.StructField("semester", T.StringType()),
@@ -66,6 +68,11 @@ CITATION_RECORD = T.StructType([
     T.StructField("reference", T.ArrayType(T.LongType())),
 ])
 
+PAPER_QUERY = T.StructType([
+    T.StructField("query_id", T.LongType()),
+    T.StructField("paper", T.LongType()),
+])
+
 EDGE = T.StructType([
     T.StructField("src", T.LongType()),
     T.StructField("dst", T.LongType()),

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["uni_department", "uni_student", "uni_instructor", "uni_course", "uni_enrollment",
+TABLES = ["uni_department", "uni_student", "uni_instructor", "uni_course", "uni_enrollment", "uni_enrollment_log",
           "citation_records", "social_edges"]
 
 
