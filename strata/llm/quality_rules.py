@@ -123,10 +123,11 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, most: int) -> DataF
 
     ``bad`` is 1 where ``quality`` is 0. Null labels are left out; of several labels
     of a document the lowest counts. Every other document is held back for pruning.
+    Only the labels are sent around, which ``most`` bounds; texts stay where they are read.
     """
     chosen = (labels.where("quality is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most))
-    rows = documents.select("doc_id", "text").join(chosen, "doc_id")
+    rows = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     rows = rows.select("doc_id", "quality", text_statistics(F.col("text")).alias("statistics"))
     growing = F.pmod(F.xxhash64(F.lit("half"), "doc_id"), F.lit(2)) == 0
     stored = materialize(rows.select((F.col("quality") == 0).cast("int").alias("bad"), growing.alias("growing"), "statistics"))
