@@ -12,6 +12,13 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(spark: SparkSession, path: str) -> str:
+    """``path`` as a file stream takes it: a folder of part files as it is, a single file only as a glob."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return f"{path[:-1]}[{path[-1]}]" if files.isFile(hpath) else path
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType,
                fmt: str = "parquet", **options: str) -> DataFrame:
     """Scan a table with a declared schema; filters and projections push down to the scan."""

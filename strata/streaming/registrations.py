@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from strata.session import scratch_path
 from strata.sources.schemas import ENROLLMENT_LOG
+from strata.sources.tables import stream_path, table_path
 
 KEYS = ["course_id", "semester", "roll_no"]
 
@@ -45,7 +46,8 @@ def read_head_counts(spark: SparkSession, totals: str) -> DataFrame:
 def live_enrollment_counts(spark: SparkSession, root: str) -> DataFrame:
     """Stream the whole intake log and return the head counts after it."""
     totals = scratch_path(spark, "head-counts")
-    start_head_counts(spark, root, totals, scratch_path(spark, "head-counts-progress"), "uni_enrollment_log.parquet").awaitTermination()
+    log = stream_path(spark, table_path(root, "uni_enrollment_log"))
+    start_head_counts(spark, log, totals, scratch_path(spark, "head-counts-progress")).awaitTermination()
     return read_head_counts(spark, totals)
 
 

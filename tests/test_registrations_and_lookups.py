@@ -51,6 +51,13 @@ def test_restarted_head_counts_repeat_nothing(spark, tmp_path):
     assert [tuple(r) for r in stream.read_head_counts(spark, totals).collect()] == [("AB1", None, 8, 3)]
 
 
+def test_head_counts_of_a_log_in_parts(spark, tmp_path):
+    whole = data_root("sf0.001")
+    spark.read.parquet(f"{whole}/uni_enrollment_log.parquet").repartition(3).write.parquet(str(tmp_path / "uni_enrollment_log.parquet"))
+    want = spark_rows(stream.live_enrollment_counts(spark, whole))
+    assert want and spark_rows(stream.live_enrollment_counts(spark, str(tmp_path))) == want
+
+
 def test_scores_for_listed_papers_equal_all_pairs(spark):
     root = data_root("sf0.001")
     listed = {r.paper for r in citations.paper_queries(spark, root).collect()}
