@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, root)``, where ``docs`` is what the stage before it
-kept and ``root`` is the folder of all tables. All but the last return documents.
+kept and ``root`` is the folder of all tables. All but the last return documents;
+the last returns the sequences with their token ids.
 """
 
 from __future__ import annotations
@@ -45,7 +46,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, root: str) -> DataFrame:
-    """Run all stages over the documents of ``root``, storing what each keeps in the shared checkpoint folder."""
+    """Run all stages over the documents of ``root`` and return the training sequences.
+
+    What each stage keeps is stored in the shared checkpoint folder.
+    """
     docs = jobs.table(spark, root, "documents")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, root))

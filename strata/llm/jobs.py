@@ -12,8 +12,8 @@ from strata.llm import bpe, chat, embedding_dedup, packing, quality_rules, shard
 from strata.operators.iterate import materialize
 from strata.session import scratch_path
 
-#: Ids that end a document in token files and in packed sequences, and the length of those sequences.
-FILE_END_ID, PACKED_END_ID, SEQUENCE_TOKENS = 2, 1, 2048
+#: Ids that end a document in token files and in packed sequences, the id that fills those sequences up, and their length.
+FILE_END_ID, PACKED_END_ID, PADDING_ID, SEQUENCE_TOKENS = 2, 1, 0, 2048
 SHARDS = 16
 #: Labelled documents that the quality rules are learned from, at most.
 LABELLED_DOCUMENTS = 20_000
@@ -43,13 +43,16 @@ def token_file_checksums(spark: SparkSession, root: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, root: str) -> DataFrame:
-    """Pack the whole corpus into sequences and return where each piece of each document lies."""
-    return pack_documents(table(spark, root, "documents"))
+    """Pack the whole corpus into sequences, store them, and return where each piece of each document lies in them."""
+    path = scratch_path(spark, "sequences")
+    pack_documents(table(spark, root, "documents")).write.option("compression", "zstd").parquet(path)
+    return packing.placements(spark.read.parquet(path))
 
 
 def pack_documents(documents: DataFrame) -> DataFrame:
+    """The training sequences of all documents: ids with padding, and which pieces they are made of."""
     pieces = packing.document_pieces(documents, tokenizer_path(), PACKED_END_ID, SEQUENCE_TOKENS)
-    return packing.pack(pieces, SEQUENCE_TOKENS, documents.count())
+    return packing.pack(pieces, SEQUENCE_TOKENS, documents.count(), PADDING_ID)
 
 
 def archived_pages(spark: SparkSession, root: str) -> DataFrame:

@@ -7,9 +7,10 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from strata.llm import bpe, packing, token_files
+import corpus_pipeline
+from strata.llm import bpe, jobs, packing, token_files
 
-END = 2
+END, PADDING = 2, 60000
 
 
 @pytest.fixture(scope="module")
@@ -53,11 +54,15 @@ def test_token_files_of_no_documents(spark, documents, tokenizer, tmp_path):
 
 
 def test_packing_places_every_id_once(documents, tokenizer, expected):
-    placed = packing.pack(packing.document_pieces(documents, tokenizer, END, 64), 64, documents.count()).cache()
-    encoded = token_files.encoded(documents, tokenizer, END)
-    packed = {r.sequence_id: np.frombuffer(r.ids, "<u4") for r in packing.sequences(placed, encoded).collect()}
+    sequences = packing.pack(packing.document_pieces(documents, tokenizer, END, 64), 64, documents.count(), PADDING).cache()
+    packed = {}
+    for r in sequences.collect():
+        ids = np.frombuffer(r.ids, "<u4")
+        assert len(ids) == 64 and set(ids[r.n_tokens:].tolist()) <= {PADDING}
+        packed[r.sequence_id] = ids[:r.n_tokens]
+    assert len(packed) == sequences.count()
     total = 0
-    for r in placed.collect():
+    for r in packing.placements(sequences).collect():
         piece = packed[r.sequence_id][r.offset:r.offset + r.length]
         assert piece.tolist() == [*expected[r.doc_id], END][r.start:r.start + r.length]
         assert zlib.crc32(piece.tobytes()) == r.ids_crc32
@@ -66,6 +71,13 @@ def test_packing_places_every_id_once(documents, tokenizer, expected):
     assert max(map(len, packed.values())) <= 64
 
 
+def test_pipeline_ends_with_the_token_ids(spark, documents, expected):
+    rows = corpus_pipeline.pack_sequences(spark, documents, "").collect()
+    ids = [i for r in rows for i in np.frombuffer(r.ids, "<u4")[:r.n_tokens].tolist()]
+    assert sorted(ids) == sorted(i for text in expected.values() for i in [*text, jobs.PACKED_END_ID])
+    assert {len(r.ids) for r in rows} == {4 * jobs.SEQUENCE_TOKENS}
+
+
 def test_first_fit_decreasing():
     bins, offsets = packing.first_fit_decreasing(np.array([6, 5, 5, 4, 2, 2]), 10)
     assert bins.tolist() == [0, 1, 1, 0, 2, 2] and offsets.tolist() == [0, 0, 5, 6, 0, 2]
