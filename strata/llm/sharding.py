@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strata.operators.iterate import materialize
+
 
 def rendezvous_shard(key: Column, weights: Sequence[float]) -> Column:
     """Number of the shard, from 0, that ``key`` belongs to. A weight of 0 takes nothing."""
@@ -45,14 +47,22 @@ def number_in_shards(rows: DataFrame, key: str, shard: str = "shard", slot: str
             .withColumn(slot, F.col("_start") + F.col("_place")).drop("_part", "_place", "_start"))
 
 
+def fill_shards(documents: DataFrame, n_shards: int) -> DataFrame:
+    """Store the documents, with all their columns, in one folder per shard, and return what the shards hold.
+
+    ``shard`` and ``slot`` say where a document is, ``grown_shard`` where it would be with one shard more.
+    """
+    dealt = documents.withColumns({"shard": rendezvous_shard(F.col("doc_id"), [1.0] * n_shards),
+                                   "grown_shard": rendezvous_shard(F.col("doc_id"), [1.0] * (n_shards + 1))})
+    return materialize(number_in_shards(dealt, "doc_id"), "shard")
+
+
 def shard_documents(documents: DataFrame, n_shards: int) -> DataFrame:
-    """Shard, slot and checksum of every document, and the shard it would have with one shard more.
+    """Fill the shards; return shard, slot and checksum of every document in them, and its shard with one shard more.
 
     A null text has no bytes. ``size`` counts one byte more than the text, for a separator.
     """
     text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
-    rows = documents.select(
+    return fill_shards(documents, n_shards).select(
         "doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"), F.crc32(text).alias("text_crc32"),
-        F.lit("key").alias("law"), rendezvous_shard(F.col("doc_id"), [1.0] * n_shards).alias("shard"),
-        rendezvous_shard(F.col("doc_id"), [1.0] * (n_shards + 1)).alias("grown_shard"))
-    return number_in_shards(rows, "doc_id").select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
+        F.lit("key").alias("law"), "shard", "slot", "grown_shard")

@@ -53,6 +53,12 @@ def test_document_slots_have_no_gaps(documents):
     assert {r.doc_id: r.size for r in rows}[0] == 1
 
 
+def test_shards_hold_the_documents(documents):
+    held = sharding.fill_shards(documents, 3)
+    assert len({f.split("/")[-2] for f in held.inputFiles()}) == 3
+    assert sorted(map(tuple, held.select(documents.columns).collect())) == sorted(map(tuple, documents.collect()))
+
+
 def test_archives_keep_each_payload_once(spark, tmp_path):
     # Made-up pages: one imitates the end of a record, one has an address that tries to add a header.
     html = ["<p>a</p>", "<p>a</p>", "", None, "x\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\n\r\n", "<p>a</p>"]
