@@ -8,7 +8,20 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm import bpe, chat, embedding_dedup, packing, quality_rules, sharding, similarity_join, substring_dedup, token_files, warc
+from strata.llm import (
+    bpe,
+    chat,
+    embedding_dedup,
+    packing,
+    personal_data,
+    quality_rules,
+    sharding,
+    similarity_join,
+    substring_dedup,
+    token_files,
+    warc,
+    whitening,
+)
 from strata.operators.iterate import materialize
 from strata.session import scratch_path
 
@@ -77,6 +90,19 @@ def duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
     return embedding_dedup.near_duplicate_vectors(table(spark, root, "embeddings"), threshold=0.98)
 
 
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Fit sixteen components to all embeddings and project every embedding on them."""
+    return whitening.whitened_components(table(spark, root, "embeddings"), n_components=16)
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Where every document holds personal data, and how much of each known form."""
+    found = personal_data.personal_data(table(spark, root, "documents"))
+    counts = [personal_data.count_of(F.col("spans"), kind).alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, F.sha2(personal_data.listed(F.col("spans")), 256).alias("base_sha256"),
+                        personal_data.listed(F.concat("spans", "found")).alias("spans"))
+
+
 def learned_rules(documents: DataFrame, labels: DataFrame) -> list[quality_rules.Rule]:
     return quality_rules.learn_rules(quality_rules.labelled_sample(documents, labels, LABELLED_DOCUMENTS))
 
