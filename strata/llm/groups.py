@@ -7,6 +7,10 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Bits that say which ids are wanted, 2 MB at any number of ids.
+FILTER_BITS = 1 << 24
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[pa.Table, np.ndarray]]:
@@ -68,3 +72,19 @@ def local_components(n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         if np.array_equal(new, label):
             return label
         label = new
+
+
+def with_ids(rows: DataFrame, key: str, wanted: DataFrame, id_column: str) -> DataFrame:
+    """The rows whose ``key`` may be among the wanted ids, and only few others: use it before a join.
+
+    A bitmap of hashed ids goes to every task, so most other rows are dropped before they are shuffled.
+    """
+    def bit(column: str):
+        return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
+
+    bitmaps = wanted.select(bit(id_column).alias("_bit")).groupBy(F.bitmap_bucket_number("_bit").alias("_bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("_bit")).alias("_bitmap"))
+    place = F.bitmap_bit_position(bit(key))
+    byte = F.conv(F.hex(F.substring("_bitmap", F.shiftright(place, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.getbit(byte, (place % 8).cast("int")) == 1
+    return rows.join(F.broadcast(bitmaps), F.bitmap_bucket_number(bit(key)) == F.col("_bucket")).where(marked).select(rows.columns)

@@ -9,7 +9,10 @@ sequences, counted from the rarest, so only those are looked up.
    its group. Similar documents mostly get the same one.
 3. A matrix of sequences and groups says how many of a document's first sequences each
    group holds. The document is sent only to groups that hold enough of them.
-4. A group knows the union of its members' sequences. Its overlap with a document
+4. Documents and members are screened by parity bitmaps before any text moves: each bit says
+   whether a document has an odd number of sequences with that hash. Two sets differ at least
+   as much as their bitmaps do, so nothing that could link is lost.
+5. A group knows the union of its members' sequences. Its overlap with a document
    bounds that of every member, so the group is opened only if the bound suffices.
    Members are then compared exactly, on whole texts.
 
@@ -17,7 +20,7 @@ Large groups are cut into parts, and documents meet each part in a task of its o
 A group returns a forest of links, never all pairs.
 
 A document with fewer than ``n`` words has one sequence, all its words. One without
-words, or with a null text, has none and links with nothing.
+words, or with a null text, has none and links with nothing. Ids must be unique.
 """
 
 from __future__ import annotations
@@ -30,9 +33,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strata.llm.groups import local_components, map_groups
+from strata.llm.groups import local_components, map_groups, with_ids
 from strata.llm.words import chunks, common_sequences, rare_first, words_of
-from strata.operators.iterate import materialize
+from strata.operators.iterate import materialize, release
 from strata.plans.communities import components
 
 #: Members of a group, and documents sent to it, that are compared in one task.
@@ -61,6 +64,46 @@ def _sure_matches(size, percent: int):
     return 1 + size * (100 - percent) // 300
 
 
+def _parities(ids: np.ndarray) -> bytes:
+    """A bitmap with at least a bit for each sequence, set where an odd number of them falls."""
+    bits = max(64, 1 << (len(ids) - 1).bit_length()) if len(ids) else 64
+    return np.packbits(np.bincount(ids & (bits - 1), minlength=bits) & 1 == 1).tobytes()
+
+
+def _folded(bitmap: bytes, size: int) -> np.ndarray:
+    """The same bitmap with ``size`` bytes: both halves of a longer one laid over each other."""
+    return np.bitwise_xor.reduce(np.frombuffer(bitmap, np.uint64).reshape(-1, size // 8), axis=0)
+
+
+def _screen(percent: int):
+    """Keep the rows of each task that could link with one of the other side."""
+    def run(table: pa.Table, bounds: np.ndarray) -> pa.Table:
+        ids, member, sizes = table["id"].to_numpy(), table["member"].to_numpy(), table["n_shingles"].to_numpy()
+        bitmaps = table["parities"].to_pylist()
+        lengths = np.array([len(b) for b in bitmaps])
+        possible = np.zeros(len(ids), bool)
+        for a, b in zip(bounds[:-1], bounds[1:], strict=True):
+            rows = np.arange(a, b)
+            if member[rows].all() or not member[rows].any():
+                continue
+            for length in np.unique(lengths[rows]).tolist():
+                # Sets that can link have bitmaps of the same length, or one has twice the other's.
+                near = rows[(lengths[rows] == length) | (lengths[rows] == 2 * length)]
+                folded = np.stack([_folded(bitmaps[k], length) for k in near])
+                inside = np.flatnonzero(member[near])
+                others, other_maps = near[inside], folded[inside]
+                for k, bitmap in zip(near, folded, strict=True):
+                    if member[k]:
+                        continue
+                    differ = np.bitwise_count(other_maps ^ bitmap).sum(axis=1)
+                    found = others[((100 + percent) * differ <= (100 - percent) * (sizes[k] + sizes[others])) & (ids[others] != ids[k])]
+                    possible[found] = True
+                    possible[k] |= len(found) > 0
+        kept = pa.array(np.flatnonzero(possible))
+        return table.select(["id", "member", "task"]).take(kept)
+    return run
+
+
 def _open_groups(n: int, lower: bool, levels: np.ndarray, percent: int):
     def compare(members: list[np.ndarray], queries: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         sizes = np.array([len(m) for m in members])
@@ -116,15 +159,16 @@ def similar_documents(documents: DataFrame, n: int, percent: int, lower: bool =
             yield pa.RecordBatch.from_pydict({
                 "doc_id": chunk.column(0), "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
                 "digest": [hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets],
-                "first": pa.array(first, pa.list_(pa.int64())), "needed": pa.array(needed, pa.int32())})
+                "first": pa.array(first, pa.list_(pa.int64())), "needed": pa.array(needed, pa.int32()),
+                "parities": [_parities(s) for s in sets]})
 
     described = materialize(documents.mapInArrow(
-        describe, "doc_id bigint, n_shingles bigint, digest binary, first array<bigint>, needed int"))
+        describe, "doc_id bigint, n_shingles bigint, digest binary, first array<bigint>, needed int, parities binary"))
     distinct = materialize(described.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("id")))
     looked_up = described.join(distinct.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").select(
         F.col("doc_id").alias("id"), "needed", F.explode("first").alias("sequence"))
-    common = looked_up.groupBy("sequence").agg(F.count("*").alias("n_documents")).where("n_documents > 1")
-    shared = materialize(looked_up.join(materialize(common), "sequence"))
+    common = materialize(looked_up.groupBy("sequence").agg(F.count("*").alias("n_documents")).where("n_documents > 1"))
+    shared = materialize(looked_up.join(common, "sequence"))
 
     groups = shared.groupBy("id").agg(F.max(F.struct("n_documents", "sequence")).sequence.alias("group"))
     grouped = materialize(shared.select("id", "needed", "sequence").join(groups, "id"))
@@ -134,17 +178,22 @@ def similar_documents(documents: DataFrame, n: int, percent: int, lower: bool =
             .select("id", "group", F.lit(False).alias("member")))
     members = grouped.select("id", "group", F.lit(True).alias("member")).distinct()
     sides = materialize(members.unionByName(sent))
-    parts = sides.groupBy("group").agg(*(
+    parts = materialize(sides.groupBy("group").agg(*(
         F.ceil(F.count(F.when(F.col("member") == side, 1)) / PART_DOCUMENTS).alias(name)
-        for name, side in (("member_parts", True), ("sent_parts", False)))).where("sent_parts > 0")
+        for name, side in (("member_parts", True), ("sent_parts", False)))).where("sent_parts > 0"))
     own = F.pmod(F.xxhash64("id"), F.when(F.col("member"), F.col("member_parts")).otherwise(F.col("sent_parts")))
     across = F.explode(F.expr("sequence(0, if(member, sent_parts, member_parts) - 1)"))
-    tasks = sides.join(materialize(parts), "group").select("id", "member", "group", own.alias("own"), across.alias("across"))
+    tasks = sides.join(parts, "group").select("id", "member", "group", own.alias("own"), across.alias("across"))
     task = F.when(F.col("member"), F.xxhash64("group", "own", "across")).otherwise(F.xxhash64("group", "across", "own"))
-    opened = tasks.select("id", "member", task.alias("task")).join(documents.withColumnRenamed("doc_id", "id"), "id")
+    screened = tasks.select("id", "member", task.alias("task")).join(
+        described.select(F.col("doc_id").alias("id"), "n_shingles", "parities"), "id")
+    wanted = materialize(map_groups(screened, "task", _screen(percent), "id bigint, member boolean, task bigint"))
+    opened = wanted.join(with_ids(documents, "doc_id", wanted, "id").withColumnRenamed("doc_id", "id"), "id")
     links = materialize(map_groups(opened, "task", _open_groups(n, lower, levels, percent), "src bigint, dst bigint"))
 
     linked, _ = components(links)
     classes = materialize(distinct.join(linked, "id", "left").select("digest", F.coalesce("label", "id").alias("component_id")))
+    for done in (distinct, common, shared, grouped, matrix, sides, parts, wanted, links, linked):
+        release(documents.sparkSession, done)
     return described.select("doc_id", "n_shingles", "digest").join(classes, "digest", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
