@@ -30,7 +30,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strata.llm.groups import local_components, map_groups, with_ids
@@ -166,16 +166,18 @@ def similar_documents(documents: DataFrame, n: int, percent: int, lower: bool =
         describe, "doc_id bigint, n_shingles bigint, digest binary, first array<bigint>, needed int, parities binary"))
     distinct = materialize(described.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("id")))
     looked_up = described.join(distinct.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").select(
-        F.col("doc_id").alias("id"), "needed", F.explode("first").alias("sequence"))
-    common = materialize(looked_up.groupBy("sequence").agg(F.count("*").alias("n_documents")).where("n_documents > 1"))
-    shared = materialize(looked_up.join(common, "sequence"))
+        F.col("doc_id").alias("id"), F.explode("first").alias("sequence")).repartition("sequence")
+    # Both sides of this join use the same columns, so that Spark deals the rows by sequence only once.
+    common = looked_up.groupBy("sequence").agg(F.count("*").alias("n_documents"), F.min("id").alias("low"), F.max("id").alias("high"))
+    shared = materialize(looked_up.join(common.where("low < high"), "sequence").select("id", "sequence", "n_documents"))
 
-    groups = shared.groupBy("id").agg(F.max(F.struct("n_documents", "sequence")).sequence.alias("group"))
-    grouped = materialize(shared.select("id", "needed", "sequence").join(groups, "id"))
+    most_common = F.max(F.struct("n_documents", "sequence")).over(Window.partitionBy("id")).sequence
+    grouped = materialize(shared.select("id", "sequence", most_common.alias("group")))
     matrix = materialize(grouped.select("sequence", F.col("group").alias("other")).distinct())
-    sent = (grouped.join(matrix, "sequence").where(F.col("other") <= F.col("group"))
-            .groupBy("id", "needed", F.col("other").alias("group")).agg(F.count("*").alias("matches")).where("matches >= needed")
-            .select("id", "group", F.lit(False).alias("member")))
+    matches = (grouped.join(matrix, "sequence").where(F.col("other") <= F.col("group"))
+               .groupBy("id", F.col("other").alias("group")).agg(F.count("*").alias("matches")))
+    sent = matches.join(described.select(F.col("doc_id").alias("id"), "needed"), "id").where("matches >= needed").select(
+        "id", "group", F.lit(False).alias("member"))
     members = grouped.select("id", "group", F.lit(True).alias("member")).distinct()
     sides = materialize(members.unionByName(sent))
     parts = materialize(sides.groupBy("group").agg(*(
@@ -193,7 +195,7 @@ def similar_documents(documents: DataFrame, n: int, percent: int, lower: bool =
 
     linked, _ = components(links)
     classes = materialize(distinct.join(linked, "id", "left").select("digest", F.coalesce("label", "id").alias("component_id")))
-    for done in (distinct, common, shared, grouped, matrix, sides, parts, wanted, links, linked):
+    for done in (distinct, shared, grouped, matrix, sides, parts, wanted, links, linked):
         release(documents.sparkSession, done)
     return described.select("doc_id", "n_shingles", "digest").join(classes, "digest", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
