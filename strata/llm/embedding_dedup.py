@@ -2,8 +2,10 @@
 
 Each distinct vector gets a sign hash from random hyperplanes in each of several
 tables. Vectors that share a hash in any table are compared exactly, and each pair
-counts once, in the first table where its hashes agree. Two vectors with a cosine
-of 0.98 miss each other in all tables with a probability of about 1 in 100,000.
+counts once, in the first table where its hashes agree. Hashes get longer as the table
+grows, so that the vectors that share one by chance stay few, and longer hashes get more
+tables: two vectors just at the threshold always miss each other in all of them with a
+probability of at most 1 in 100,000.
 
 Equal vectors are compared once and weighted by their number. A crowded hash is cut
 into parts of bounded size, and every two parts meet in a task of their own.
@@ -14,6 +16,8 @@ vector that is null, zero, or has a null or non-finite component links with noth
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -21,15 +25,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.groups import local_components, map_groups
-from strata.operators.iterate import materialize
+from strata.operators.iterate import materialize, release
 from strata.plans.communities import components
 
-TABLES, PLANES = 20, 12
+#: Vectors that may share a hash by chance, and how often a pair at the threshold may be missed.
+CHANCE_VECTORS, MISS_RATE = 4, 1e-5
 #: Vectors of one hash that are compared in one task; more are split into parts.
 PART_VECTORS = 1000
 
 
-def sign_hashes(vectors: np.ndarray, tables: int = TABLES, planes: int = PLANES) -> np.ndarray:
+def hash_tables(n_vectors: int, threshold: float) -> tuple[int, int]:
+    """How many tables, and planes for each hash, suit ``n_vectors`` that are compared with each other."""
+    planes = min(30, max(8, math.ceil(math.log2(max(1, n_vectors) / CHANCE_VECTORS))))
+    agree = (1 - math.acos(threshold) / math.pi) ** planes
+    return (math.ceil(math.log(MISS_RATE) / math.log1p(-agree)) if agree < 1 else 1), planes
+
+
+def sign_hashes(vectors: np.ndarray, tables: int, planes: int) -> np.ndarray:
     """A hash for each vector and table: on which side of each random hyperplane it lies."""
     normals = np.random.default_rng(7).standard_normal((tables * planes, vectors.shape[1]))
     sides = (vectors @ normals.T > 0).reshape(len(vectors), tables, planes)
@@ -86,12 +98,15 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.98) -> Da
     distinct = materialize(rows.where(F.col("key0").isNotNull()).groupBy("label", "key0", "key1").agg(
         F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("embedding").alias("vector")))
 
+    largest = distinct.groupBy("label").count().agg(F.max("count")).first()[0]
+    tables, planes = hash_tables(largest or 0, threshold)
+
     def hashed(batches):
         for batch in batches:
             sizes = np.asarray(pc.list_value_length(batch.column(1)))
             for size in np.unique(sizes):
                 rows = batch.take(pa.array(np.flatnonzero(sizes == size)))
-                hashes = sign_hashes(_matrix(rows.column(1)))
+                hashes = sign_hashes(_matrix(rows.column(1)), tables, planes)
                 yield pa.RecordBatch.from_pydict({"id": rows.column(0), "hashes": pa.array(list(hashes), pa.list_(pa.int32()))})
 
     hashes = materialize(distinct.select("id", "vector").mapInArrow(hashed, "id bigint, hashes array<int>").join(distinct, "id"))
@@ -111,6 +126,8 @@ def near_duplicate_vectors(embeddings: DataFrame, threshold: float = 0.98) -> Da
     classes = materialize(distinct.select("label", "key0", "key1", "id", "copies").join(links, "id", "left").join(component.withColumnRenamed("label", "root"), "id", "left")
                           .select("label", "key0", "key1", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
                                   F.coalesce("root", "id").alias("component_id")))
+    for done in (distinct, hashes, crowded, found, component):
+        release(embeddings.sparkSession, done)
     return (rows.drop("embedding").join(classes, ["label", "key0", "key1"], "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("bigint").alias("n_links"),
                     F.coalesce("component_id", "vec_id").alias("component_id"))

@@ -12,8 +12,10 @@ window that covers them also stands in a document with a smaller id.
    window length report the smallest document that has them.
 4. Documents drop the words that these matches cover.
 
-Common passages don't crowd a shard: windows that reach beyond them have a rarer anchor
-of their own, and the rest are equal.
+Common passages seldom crowd a shard: windows that reach beyond them have a rarer anchor
+of their own, and the rest are equal. Where an anchor still has more than ``SHARD_PASSAGES``
+different passages, each of their windows becomes a passage with itself as the anchor. Those
+that stand in one document only are then settled, and the rest spread over all shards.
 
 A text shorter than a window, empty or null loses nothing. What is left of a text is
 joined by single spaces; a text that loses nothing is returned as it was by
@@ -30,12 +32,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strata.llm.fm_index import FMIndex
-from strata.llm.groups import map_groups
+from strata.llm.groups import map_groups, with_ids
 from strata.llm.words import chunks, common_sequences, range_hashes, rare_first, words_of
-from strata.operators.iterate import materialize
+from strata.operators.iterate import materialize, release
 
-#: Words of an anchor, windows of a passage at most, and passages of a shard on average.
+#: Words of an anchor, windows of a passage at most, and passages of a shard on average; no anchor has more.
 ANCHOR, PASSAGE_WINDOWS, SHARD_PASSAGES = 8, 100, 10_000
+PASSAGES = "doc_id bigint, anchor bigint, digest bigint, start int, n int"
 
 
 def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
@@ -76,6 +79,46 @@ def _passages(levels: np.ndarray, window: int):
     return run
 
 
+def _single_windows(window: int):
+    """Rows for each window of the given passages, as in ``_passages``, with the window's digest as anchor."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            words = words_of(chunk.column(1))
+            rows, starts = [], []
+            for k, passages in enumerate(chunk.column(2).to_pylist()):
+                for p in passages:
+                    rows.append(np.full(p["n"], k))
+                    starts.append(np.arange(p["start"], p["start"] + p["n"]))
+            row, start = np.concatenate(rows), np.concatenate(starts)
+            at = words.first[row] + start
+            digest = range_hashes(words.hashes, at, at + window).view(np.int64)
+            yield pa.RecordBatch.from_pydict({"doc_id": chunk.column(0).take(pa.array(row)), "anchor": digest, "digest": digest,
+                                              "start": start.astype(np.int32), "n": np.ones(len(row), np.int32)})
+    return run
+
+
+def _held_by_several(passages: DataFrame) -> DataFrame:
+    """The passages whose anchor occurs in two documents or more."""
+    anchors = materialize(passages.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+                          .where("low < high").select("anchor"))
+    held = materialize(passages.join(anchors, "anchor"))
+    release(passages.sparkSession, anchors)
+    return held
+
+
+def _split_crowded(documents: DataFrame, passages: DataFrame, window: int) -> DataFrame:
+    """Cut the passages of crowded anchors into single windows."""
+    crowded = materialize(passages.groupBy("anchor", "digest").agg(F.lit(1)).groupBy("anchor").agg(F.count("*").alias("n_passages"))
+                          .where(F.col("n_passages") > SHARD_PASSAGES).select("anchor"))
+    if crowded.isEmpty():
+        return passages
+    chosen = materialize(passages.join(crowded, "anchor").groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("chosen")))
+    single = with_ids(documents, "doc_id", chosen, "doc_id").join(chosen, "doc_id").select("doc_id", "text", "chosen").mapInArrow(
+        _single_windows(window), PASSAGES)
+    windows = _held_by_several(materialize(single))
+    return materialize(passages.join(crowded, "anchor", "left_anti").unionByName(windows))
+
+
 def _cut_passages(window: int):
     """The text of the chosen passages of each document, with the document as their owner."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,16 +161,14 @@ def repeated_spans(documents: DataFrame, window: int = 50) -> DataFrame:
     """``(doc_id, spans)``: word ranges of every document that an earlier one has, for documents with any."""
     documents = documents.select("doc_id", "text")
     levels = common_sequences(documents.select("text"), ANCHOR)
-    passages = materialize(documents.mapInArrow(
-        _passages(levels, window), "doc_id bigint, anchor bigint, digest bigint, start int, n int"))
-    anchors = materialize(passages.groupBy("anchor").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-                          .where("low < high").select("anchor"))
-    repeated = materialize(passages.join(anchors, "anchor"))
+    passages = materialize(documents.mapInArrow(_passages(levels, window), PASSAGES))
+    repeated = _split_crowded(documents, _held_by_several(passages), window)
+    release(documents.sparkSession, passages)
     shards = max(1, repeated.count() // SHARD_PASSAGES)
     distinct = repeated.groupBy("anchor", "digest").agg(F.min(F.struct("doc_id", "start", "n")).alias("p")).select(
         "p.doc_id", F.struct(F.pmod(F.xxhash64("anchor"), F.lit(shards)).alias("shard"), "anchor", "digest", "p.start", "p.n").alias("p"))
     chosen = distinct.groupBy("doc_id").agg(F.collect_list("p").alias("chosen"))
-    cut = documents.join(chosen, "doc_id").select("doc_id", "text", "chosen").mapInArrow(
+    cut = with_ids(documents, "doc_id", repeated, "doc_id").join(chosen, "doc_id").select("doc_id", "text", "chosen").mapInArrow(
         _cut_passages(window), "shard bigint, anchor bigint, digest bigint, owner bigint, words binary")
     held = materialize(map_groups(cut, "shard", _search_shards(window),
                                   "anchor bigint, digest bigint, first int, last int, holder bigint"))

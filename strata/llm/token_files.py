@@ -6,7 +6,8 @@ reaches can hold it and a lost task leaves nothing half written:
 * ``dictionary``: one row with the zstandard dictionary and its SHA-256.
 * ``blocks``: runs of documents in ascending key order. A row holds the keys, an
   index of byte offsets and id counts, and the compressed documents in a row. It
-  names the dictionary it needs by hash. ``first_key`` and ``last_key`` let the
+  names the dictionary it needs by hash. ``block`` numbers it, since documents with one
+  and the same key may fill several blocks. ``first_key`` and ``last_key`` let the
   scan skip every other block when one document is asked for.
 
 Each document is its own zstandard frame of little-endian unsigned 32-bit ids, so
@@ -25,6 +26,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,7 +35,7 @@ from strata.llm.bpe import LibraryEncoder, per_text, text_chunks
 SAMPLE_DOCUMENTS, SAMPLE_IDS, DICTIONARY_BYTES = 1000, 1024, 32768
 #: A block ends with the document that brings it to so many compressed bytes or documents.
 BLOCK_BYTES, BLOCK_DOCUMENTS = 4 << 20, 4096
-BLOCKS = ("first_key bigint, last_key bigint, n_ids bigint, dictionary_sha256 string, keys binary, offsets binary, "
+BLOCKS = ("block bigint, first_key bigint, last_key bigint, n_ids bigint, dictionary_sha256 string, keys binary, offsets binary, "
           "counts binary, frames binary")
 
 
@@ -56,7 +58,9 @@ def encoded_rows(batches: Iterator[pa.RecordBatch], tokenizer: str, end_id: int)
 
 
 def train_dictionary(documents: DataFrame, tokenizer: str, end_id: int) -> bytes:
-    sample = documents.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
+    """Choose the sample by id alone, so that only its own texts are read into tasks."""
+    ids = documents.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_DOCUMENTS)
+    sample = documents.where(F.col("doc_id").isin([r.doc_id for r in ids.collect()]))
     rows = encoded(sample, tokenizer, end_id).select(F.substring("ids", 1, 4 * SAMPLE_IDS)).collect()
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, [bytes(r[0]) for r in rows]).as_bytes()
@@ -79,24 +83,24 @@ def write_token_files(documents: DataFrame, path: str, tokenizer: str, end_id: i
     digest = hashlib.sha256(dictionary).hexdigest()
     spark.createDataFrame([(digest, dictionary)], "sha256 string, dictionary binary").write.parquet(f"{path}/dictionary")
 
-    def block(rows: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
+    def block(number: int, rows: list[tuple[int, int, bytes]]) -> pa.RecordBatch:
         keys, counts, frames = zip(*rows, strict=True)
         offsets = np.cumsum([0, *map(len, frames)])
-        values = [keys[0], keys[-1], sum(counts), digest, np.array(keys, "<i8").tobytes(), offsets.astype("<i8").tobytes(),
+        values = [number, keys[0], keys[-1], sum(counts), digest, np.array(keys, "<i8").tobytes(), offsets.astype("<i8").tobytes(),
                   np.array(counts, "<i8").tobytes(), b"".join(frames)]
         names = [c.split()[0] for c in BLOCKS.split(", ")]
         return pa.RecordBatch.from_pydict({n: [v] for n, v in zip(names, values, strict=True)})
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, size = [], 0
+        rows, size, number = [], 0, TaskContext.get().partitionId() << 32
         for key, ids in encoded_rows(batches, tokenizer, end_id):
             rows.append((key, len(ids), _codec(dictionary)[0].compress(ids.tobytes())))
             size += len(rows[-1][2])
             if size >= BLOCK_BYTES or len(rows) >= BLOCK_DOCUMENTS:
-                yield block(rows)
-                rows, size = [], 0
+                yield block(number, rows)
+                rows, size, number = [], 0, number + 1
         if rows:
-            yield block(rows)
+            yield block(number, rows)
 
     # Texts are sorted before they are encoded: finding the ranges reads the input twice, which is cheap only for texts.
     ordered = documents.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
@@ -118,8 +122,8 @@ def read_token_files(spark: SparkSession, path: str, key: int | None = None) ->
     """
     digest, dictionary = _dictionary(spark, path)
     blocks = spark.read.parquet(f"{path}/blocks")
-    before = F.sum("n_ids").over(Window.orderBy("first_key", "last_key").rowsBetween(Window.unboundedPreceding, -1))
-    starts = blocks.select("first_key", "last_key", F.coalesce(before, F.lit(0)).alias("start"))
+    before = F.sum("n_ids").over(Window.orderBy("first_key", "last_key", "block").rowsBetween(Window.unboundedPreceding, -1))
+    starts = blocks.select("block", F.coalesce(before, F.lit(0)).alias("start"))
     if key is not None:
         blocks = blocks.where((F.col("first_key") <= key) & (F.col("last_key") >= key))
 
@@ -137,7 +141,7 @@ def read_token_files(spark: SparkSession, path: str, key: int | None = None) ->
                         "doc_id": pa.array(keys[part]), "start": pa.array(starts[part]),
                         "ids": pa.array([read.decompress(row["frames"][offsets[k]:offsets[k + 1]]) for k in part], pa.binary())})
 
-    return blocks.join(starts, ["first_key", "last_key"]).mapInArrow(unpack, "doc_id bigint, start bigint, ids binary")
+    return blocks.join(starts, "block").mapInArrow(unpack, "doc_id bigint, start bigint, ids binary")
 
 
 def id_checksums(ids: DataFrame) -> DataFrame:

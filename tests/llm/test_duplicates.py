@@ -1,9 +1,12 @@
 """Similar documents, repeated passages and similar embeddings against brute force."""
 
+import random
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from strata.llm import embedding_dedup, similarity_join, substring_dedup
+from strata.llm import embedding_dedup, similarity_join, substring_dedup, words
 
 
 def components(items, linked):
@@ -27,19 +30,50 @@ def test_similar_documents(documents, n, percent):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == {k: (len(s), label[k]) for k, s in sets.items()}
 
 
-def test_repeated_passages_go(documents):
+def without_repeats(documents):
+    """Text, words, removed words and the column ``id`` of every document, window by window."""
     seen, expected = set(), {}
     for r in documents.orderBy("doc_id").collect():
-        words = (r.text or "").split()
-        windows = [tuple(words[i:i + 50]) for i in range(len(words) - 49)]
+        own = (r.text or "").split()
+        windows = [tuple(own[i:i + 50]) for i in range(len(own) - 49)]
         gone = {k for i, w in enumerate(windows) if w in seen for k in range(i, i + 50)}
         seen.update(windows)
-        expected[r.doc_id] = (" ".join(w for k, w in enumerate(words) if k not in gone) if gone else r.text, len(words), len(gone), r.id)
+        expected[r.doc_id] = (" ".join(w for k, w in enumerate(own) if k not in gone) if gone else r.text, len(own), len(gone), r.id)
+    return expected
+
+
+def test_repeated_passages_go(documents):
+    expected = without_repeats(documents)
     got = substring_dedup.deduplicated(documents).collect()
     assert {r.doc_id: (r.text, r.n_words, r.n_removed, r.id) for r in got} == expected
     assert sum(e[2] > 0 for e in expected.values()) >= 4
 
 
+def test_a_crowded_anchor_is_split(spark, monkeypatch):
+    pick = random.Random(6)
+    shared = [f"s{k}" for k in range(48)]
+
+    def around(n):
+        return [f"r{pick.randrange(10**9)}" for _ in range(n)]
+
+    # A passage just too short for a window stands in every text, between other words; some texts share those as well.
+    texts = [" ".join(around(30) + shared + around(30)) for _ in range(60)]
+    texts += [" ".join(t.split()[20:90]) for t in texts[:7]]
+    table = spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], "doc_id bigint, text string, id string")
+    # With no counts to go by, anchors are chosen as if all sequences were equally rare.
+    monkeypatch.setattr(substring_dedup, "common_sequences", lambda *_: np.zeros(words.COUNTERS, np.uint8))
+    monkeypatch.setattr(substring_dedup, "SHARD_PASSAGES", 20)
+    split = []
+    original = substring_dedup._split_crowded
+    monkeypatch.setattr(substring_dedup, "_split_crowded", lambda *a: split.append((a[1], original(*a))) or split[-1][1])
+    got = substring_dedup.deduplicated(table).collect()
+    assert {r.doc_id: (r.text, r.n_words, r.n_removed, r.id) for r in got} == without_repeats(table)
+    assert sum(r.n_removed > 0 for r in got) == 7
+    before, after = split[0]
+    largest = [t.groupBy("anchor").agg(F.countDistinct("digest").alias("n")).agg(F.max("n")).first()[0] for t in (before, after)]
+    assert largest[0] > 20 >= largest[1] and after.select("anchor").distinct().count() > 20
+
+
 def test_no_documents(documents):
     none = documents.limit(0)
     assert substring_dedup.deduplicated(none).count() == 0
@@ -63,3 +97,12 @@ def test_similar_embeddings(spark):
     got = embedding_dedup.near_duplicate_vectors(table).collect()
     assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in got} == expected
     assert any(n for n, _, _ in expected.values())
+
+
+def test_hashes_grow_with_the_table():
+    for n in (0, 1, 10**4, 10**6, 10**12):
+        tables, planes = embedding_dedup.hash_tables(n, 0.98)
+        agree = (1 - np.arccos(0.98) / np.pi) ** planes
+        assert (1 - agree) ** tables <= 1e-5 < (1 - agree) ** (tables - 1)
+        assert n / 2**planes <= 4 or planes == 30
+    assert embedding_dedup.hash_tables(100, 1.0) == (1, 8)

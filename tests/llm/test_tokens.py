@@ -48,6 +48,16 @@ def test_token_files_return_every_document(spark, documents, tokenizer, expected
     assert np.frombuffer(one.ids, "<u4").tolist() == [*expected[6], END]
 
 
+def test_token_files_keep_documents_with_one_id(spark, tokenizer, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_files, "BLOCK_DOCUMENTS", 1)
+    table = spark.createDataFrame([(5, "a b"), (5, "a b"), (5, "c"), (6, None)], "doc_id bigint, text string")
+    token_files.write_token_files(table, str(tmp_path / "same"), tokenizer, END)
+    rows = token_files.id_checksums(token_files.read_token_files(spark, str(tmp_path / "same"))).collect()
+    assert sorted((r.doc_id, r.n_tokens) for r in rows) == [(5, 2), (5, 3), (5, 3), (6, 1)]
+    spans = sorted((r.start, r.start + r.n_tokens) for r in rows)
+    assert [a for a, _ in spans] == [0, *(b for _, b in spans[:-1])]
+
+
 def test_token_files_of_no_documents(spark, documents, tokenizer, tmp_path):
     token_files.write_token_files(documents.limit(0), str(tmp_path / "none"), tokenizer, END)
     assert token_files.read_token_files(spark, str(tmp_path / "none")).count() == 0
