@@ -50,11 +50,14 @@ def number_in_shards(rows: DataFrame, key: str, shard: str = "shard", slot: str
 def fill_shards(documents: DataFrame, n_shards: int) -> DataFrame:
     """Store the documents, with all their columns, in one folder per shard, and return what the shards hold.
 
-    ``shard`` and ``slot`` say where a document is, ``grown_shard`` where it would be with one shard more.
+    ``shard`` and ``slot`` say where a document is, ``grown_shard`` where it would be with one shard more;
+    columns of the documents that already have these names are replaced.
     """
-    dealt = documents.withColumns({"shard": rendezvous_shard(F.col("doc_id"), [1.0] * n_shards),
-                                   "grown_shard": rendezvous_shard(F.col("doc_id"), [1.0] * (n_shards + 1))})
-    return materialize(number_in_shards(dealt, "doc_id"), "shard")
+    added = ["shard", "grown_shard", "slot"]
+    own = [c for c in documents.columns if c not in added]
+    dealt = documents.select("doc_id", F.struct(*own).alias("document"), rendezvous_shard(F.col("doc_id"), [1.0] * n_shards).alias("shard"),
+                             rendezvous_shard(F.col("doc_id"), [1.0] * (n_shards + 1)).alias("grown_shard"))
+    return materialize(number_in_shards(dealt, "doc_id").select("document.*", *added), "shard")
 
 
 def shard_documents(documents: DataFrame, n_shards: int) -> DataFrame:

@@ -37,15 +37,15 @@ def payload_digest(payload: Column) -> Column:
 
 
 def resolve_revisits(headers: DataFrame, least_bytes: int = 0) -> DataFrame:
-    """``(page_id, refers_to, refers_url)`` of every page whose payload another page keeps.
+    """``(page_id, payload_digest, refers_to, refers_url)`` of every page whose payload another page keeps.
 
-    Payloads under ``least_bytes`` are never revisits.
+    Payloads under ``least_bytes`` are never revisits. Pages that share id and payload give one row.
     """
     long_enough = headers.where(F.col("payload_bytes") >= least_bytes)
     originals = materialize(long_enough.groupBy("payload_digest").agg(
         F.max(F.struct("page_id", "url")).alias("original"), F.count("*").alias("copies")).where("copies > 1"))
     return (long_enough.join(originals, "payload_digest").where(F.col("page_id") != F.col("original.page_id"))
-            .select("page_id", F.col("original.page_id").alias("refers_to"), F.col("original.url").alias("refers_url")))
+            .groupBy("page_id", "payload_digest").agg(F.first("original.page_id").alias("refers_to"), F.first("original.url").alias("refers_url")))
 
 
 def write_archives(pages: DataFrame, path: str, date: str, least_bytes: int = 0) -> None:
@@ -69,7 +69,7 @@ def write_archives(pages: DataFrame, path: str, date: str, least_bytes: int = 0)
                                     F.lit(f"\r\nWARC-Profile: {PROFILE}"))).otherwise(""),
              F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "),
              (F.octet_length(http) + F.when(again, 0).otherwise(F.col("payload_bytes"))), F.lit("\r\n\r\n")]
-    (pages.join(revisits, "page_id", "left").select(F.concat(*lines, block).alias("value"))
+    (pages.join(revisits, ["page_id", "payload_digest"], "left").select(F.concat(*lines, block).alias("value"))
      .write.option("lineSep", "\r\n\r\n").option("maxRecordsPerFile", ARCHIVE_RECORDS).text(path, compression="gzip"))
 
 
