@@ -21,9 +21,12 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, root: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the first document of each group that shares 80 % of its five-word sequences. Wordless texts stay."""
+    """Keep the first document of each group that shares 80 % of its five-word sequences.
+
+    Wordless texts stay. Rows with the same id stay or go together.
+    """
     groups = similarity_join.similar_documents(docs, n=5, percent=80)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id").select(docs.columns)
+    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
