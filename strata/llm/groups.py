@@ -74,17 +74,29 @@ def local_components(n: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         label = new
 
 
-def with_ids(rows: DataFrame, key: str, wanted: DataFrame, id_column: str) -> DataFrame:
-    """The rows whose ``key`` may be among the wanted ids, and only few others: use it before a join.
-
-    A bitmap of hashed ids goes to every task, so most other rows are dropped before they are shuffled.
-    """
+def _marked(rows: DataFrame, key: str, ids: DataFrame, id_column: str) -> DataFrame:
+    """Add ``_marked``: whether ``key`` may be among the ids. It is false for most others and true for each of them."""
     def bit(column: str):
         return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
 
-    bitmaps = wanted.select(bit(id_column).alias("_bit")).groupBy(F.bitmap_bucket_number("_bit").alias("_bucket")).agg(
+    bitmaps = ids.select(bit(id_column).alias("_bit")).groupBy(F.bitmap_bucket_number("_bit").alias("_bucket")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("_bit")).alias("_bitmap"))
     place = F.bitmap_bit_position(bit(key))
     byte = F.conv(F.hex(F.substring("_bitmap", F.shiftright(place, 3).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    marked = F.getbit(byte, (place % 8).cast("int")) == 1
-    return rows.join(F.broadcast(bitmaps), F.bitmap_bucket_number(bit(key)) == F.col("_bucket")).where(marked).select(rows.columns)
+    marked = F.coalesce(F.getbit(byte, (place % 8).cast("int")) == 1, F.lit(False))
+    return rows.join(F.broadcast(bitmaps), F.bitmap_bucket_number(bit(key)) == F.col("_bucket"), "left").withColumn("_marked", marked)
+
+
+def with_ids(rows: DataFrame, key: str, wanted: DataFrame, id_column: str) -> DataFrame:
+    """The rows whose ``key`` may be among the wanted ids, and only few others: use it before a join.
+
+    A bitmap of hashed ids goes to every task, so most other rows are dropped before they are shuffled.
+    """
+    return _marked(rows, key, wanted, id_column).where("_marked").select(rows.columns)
+
+
+def without_ids(rows: DataFrame, key: str, unwanted: DataFrame, id_column: str) -> DataFrame:
+    """The rows whose ``key`` isn't among the unwanted ids. Only rows that may be are shuffled to find out."""
+    marked = _marked(rows, key, unwanted, id_column)
+    unsure = marked.where("_marked").select(rows.columns).join(unwanted.select(F.col(id_column).alias(key)), key, "left_anti")
+    return marked.where("not _marked").select(rows.columns).unionByName(unsure.select(rows.columns))

@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from strata.llm.groups import local_components, map_groups, with_ids
+from strata.llm.groups import local_components, map_groups, with_ids, without_ids
 from strata.llm.words import chunks, common_sequences, rare_first, words_of
 from strata.operators.iterate import materialize, release
 from strata.plans.communities import components
@@ -164,8 +164,9 @@ def similar_documents(documents: DataFrame, n: int, percent: int, lower: bool =
 
     described = materialize(documents.mapInArrow(
         describe, "doc_id bigint, n_shingles bigint, digest binary, first array<bigint>, needed int, parities binary"))
-    distinct = materialize(described.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("id")))
-    looked_up = described.join(distinct.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").select(
+    distinct = materialize(described.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("id"), F.count("*").alias("n_copies")))
+    copies = materialize(described.select("doc_id", "digest").join(distinct.where("n_copies > 1"), "digest").where("doc_id != id").select("doc_id"))
+    looked_up = without_ids(described.where("n_shingles > 0").select("doc_id", "first"), "doc_id", copies, "doc_id").select(
         F.col("doc_id").alias("id"), F.explode("first").alias("sequence")).repartition("sequence")
     # Both sides of this join use the same columns, so that Spark deals the rows by sequence only once.
     common = looked_up.groupBy("sequence").agg(F.count("*").alias("n_documents"), F.min("id").alias("low"), F.max("id").alias("high"))
@@ -195,7 +196,7 @@ def similar_documents(documents: DataFrame, n: int, percent: int, lower: bool =
 
     linked, _ = components(links)
     classes = materialize(distinct.join(linked, "id", "left").select("digest", F.coalesce("label", "id").alias("component_id")))
-    for done in (distinct, shared, grouped, matrix, sides, parts, wanted, links, linked):
+    for done in (distinct, copies, shared, grouped, matrix, sides, parts, wanted, links, linked):
         release(documents.sparkSession, done)
     return described.select("doc_id", "n_shingles", "digest").join(classes, "digest", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
