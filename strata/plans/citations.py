@@ -12,23 +12,26 @@ DuckDB SQL for the tests.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from strata.functions.columns import rounded_score
 from strata.operators import graph, matrix, ranking
 from strata.operators.iterate import materialize, release, run_rounds
-from strata.operators.simrank import SimRankResult, pruning_error_bound, simrank
-from strata.session import scratch_path
+from strata.operators.simrank import PAIR_SCHEMA, SimRankResult, pruning_error_bound, simrank
+from strata.session import checkpoint_root, scratch_path
 from strata.sources.citations import read_citation_records
 from strata.sources.graph_store import load_graph, read_graph
 from strata.sources.schemas import PAPER_QUERY
-from strata.sources.tables import read_table, table_path
+from strata.sources.tables import finished_tables, read_table, table_path
 
 DECAY = 0.9
 TOLERANCE = 1e-4
 MAX_ROUNDS = 1000
+ROUND_CHANGES = "round int, max_change double"
 QUERY_PAPER = 402118733
 TOP_K = 5
 # Pruned SimRank: drop scores below PRUNE_BELOW and partial sums below
@@ -191,9 +194,37 @@ def citation_graph_upsert(spark: SparkSession, root: str, store: str | None = No
 # SimRank and similar papers
 # ---------------------------------------------------------------------------
 
-def scores(spark: SparkSession, root: str) -> SimRankResult:
-    """SimRank with decay 0.9 until the first round whose largest change is below 1e-4."""
-    return simrank(citation_edges(spark, root), DECAY, MAX_ROUNDS, TOLERANCE)
+def fingerprint(edges: DataFrame, *settings: object) -> str:
+    """A name for distinct ``edges`` and some settings; other edges or settings get another name."""
+    code = F.xxhash64("src", "dst")
+    sums = edges.agg(F.count("*"), F.bit_xor(code), F.sum(code.cast("decimal(38,0)")), F.bit_xor(F.xxhash64("dst", "src"))).first()
+    return hashlib.sha256(repr((*sums, *settings)).encode()).hexdigest()[:32]
+
+
+def scored_graph(spark: SparkSession, edges: DataFrame, store: str | None = None) -> SimRankResult:
+    """SimRank with decay 0.9 until the first round whose largest change is below 1e-4, scored once for each graph.
+
+    Scores are kept in ``store``, by default in the checkpoint folder, below a name that stands for the
+    graph and the settings. A later call for the same graph reads them instead of scoring again.
+    An unfinished run leaves nothing that is read.
+    """
+    home = f"{store or checkpoint_root(spark) + '/simrank'}/{fingerprint(edges, DECAY, MAX_ROUNDS, TOLERANCE)}"
+    found = finished_tables(spark, f"{home}/*/rounds")
+    if found:
+        run = found[0].rsplit("/", 1)[0]
+    else:
+        run = f"{home}/{uuid.uuid4().hex}"
+        result = simrank(edges, DECAY, MAX_ROUNDS, TOLERANCE)
+        result.upper.write.parquet(f"{run}/scores")
+        release(spark, result.upper)
+        # The rounds are written last, so a run that has them has its scores too.
+        spark.createDataFrame(list(enumerate(result.trace, 1)), ROUND_CHANGES).write.parquet(f"{run}/rounds")
+    rounds = spark.read.schema(ROUND_CHANGES).parquet(f"{run}/rounds").orderBy("round").collect()
+    return SimRankResult(spark.read.schema(PAIR_SCHEMA).parquet(f"{run}/scores"), [r.max_change for r in rounds], len(rounds))
+
+
+def scores(spark: SparkSession, root: str, store: str | None = None) -> SimRankResult:
+    return scored_graph(spark, citation_edges(spark, root), store)
 
 
 def simrank_scores(spark: SparkSession, root: str) -> DataFrame:
@@ -205,9 +236,8 @@ def simrank_five_rounds(spark: SparkSession, root: str) -> DataFrame:
 
 
 def simrank_round_changes(spark: SparkSession, root: str) -> DataFrame:
-    trace = scores(spark, root).trace
-    schema = T.StructType([T.StructField("round", T.IntegerType()), T.StructField("max_change", T.DoubleType())])
-    return spark.createDataFrame([(i + 1, float(v)) for i, v in enumerate(trace)], schema)
+    """The largest score change of every round."""
+    return spark.createDataFrame(list(enumerate(scores(spark, root).trace, 1)), ROUND_CHANGES)
 
 
 def simrank_pruned(spark: SparkSession, root: str, rounds: int = 5, prune_below: float = PRUNE_BELOW,
@@ -248,21 +278,22 @@ def ranked_for(pairs: DataFrame, query: int, k: int) -> DataFrame:
         "paper", "score", F.col("rank").cast("int").alias("rank"))
 
 
-def similar_papers(spark: SparkSession, root: str, query: int = QUERY_PAPER, k: int = TOP_K) -> DataFrame:
-    """Records -> distinct graph -> SimRank to its stopping round -> the k most similar papers."""
+def similar_papers(spark: SparkSession, root: str, query: int = QUERY_PAPER, k: int = TOP_K, store: str | None = None) -> DataFrame:
+    """Records -> distinct graph -> SimRank to its stopping round -> the k most similar papers.
+
+    Only the first lookup in a graph scores it; see ``scored_graph``.
+    """
     edges = citation_edges(spark, root)
     require_vertex(edges, query)
-    result = simrank(edges, DECAY, MAX_ROUNDS, TOLERANCE)
-    return ranked_for(result.pairs, query, k)
+    return ranked_for(scored_graph(spark, edges, store).pairs, query, k)
 
 
 def similar_papers_padded(spark: SparkSession, root: str, query: int = QUERY_PAPER,
-                          k: int = TOP_K) -> DataFrame:
+                          k: int = TOP_K, store: str | None = None) -> DataFrame:
     """As ``similar_papers``, filled up to k rows with zero-score papers in ascending id order."""
     edges = citation_edges(spark, root)
     require_vertex(edges, query)
-    result = simrank(edges, DECAY, MAX_ROUNDS, TOLERANCE)
-    top = ranking.materialize(ranked_for(result.pairs, query, k))
+    top = ranking.materialize(ranked_for(scored_graph(spark, edges, store).pairs, query, k))
     have = top.count()
     if have >= k:
         return top
@@ -416,7 +447,7 @@ def similar_paper_lookups(spark: SparkSession, root: str, out_dir: str | None =
     """
     out = out_dir or scratch_path(spark, "paper-lookups")
     edges, requests = citation_edges(spark, root), paper_queries(spark, root)
-    simrank(edges, DECAY, MAX_ROUNDS, TOLERANCE).pairs.repartitionByRange("a").sortWithinPartitions("a").write.parquet(f"{out}/scores")
+    scored_graph(spark, edges).pairs.repartitionByRange("a").sortWithinPartitions("a").write.parquet(f"{out}/scores")
     known = graph.vertices(edges).withColumnRenamed("id", "paper")
     requests.join(known, "paper", "left_anti").select("query_id", "paper").write.parquet(f"{out}/rejected")
     return answer_lookups(requests.join(known, "paper", "left_semi"), spark.read.parquet(f"{out}/scores"))

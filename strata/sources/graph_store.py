@@ -5,6 +5,10 @@ the stored table; missing ids count as equal), vertices before edges. Replaying
 input, therefore adds nothing, and a load interrupted between the two
 appends is repaired by replaying the same batch. One writer at a time is
 assumed.
+
+Both tables are split into ``PARTS`` folders by hash of the id, edges by that of
+the citing paper. A batch is compared only with the parts that its own ids fall
+into, so a small one doesn't read the whole store.
 """
 
 from __future__ import annotations
@@ -16,6 +20,7 @@ from pyspark.sql import types as T
 from strata.operators.iterate import materialize, release
 from strata.operators.ranking import row_positions
 
+PARTS = 32
 VERTEX_SCHEMA = T.StructType([T.StructField("id", T.LongType())])
 EDGE_SCHEMA = T.StructType([T.StructField("src", T.LongType()), T.StructField("dst", T.LongType())])
 
@@ -35,10 +40,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
 
 
+def _with_part(rows: DataFrame) -> DataFrame:
+    """Add the part of the store that each row belongs to, by its first column."""
+    return rows.withColumn("part", F.pmod(F.xxhash64(rows.columns[0]), F.lit(PARTS)).cast("int"))
+
+
+def _append(rows: DataFrame, path: str) -> None:
+    """Add rows with their ``part``, one file for each part."""
+    rows.repartition("part").write.partitionBy("part").mode("append").parquet(path)
+
+
 def _ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
     """Create an empty table at ``path`` unless one is there already."""
     if not path_exists(spark, path):
-        spark.createDataFrame([], schema).write.mode("ignore").parquet(path)
+        _append(_with_part(spark.createDataFrame([], schema)), path)
 
 
 def record_vertices(records: DataFrame) -> DataFrame:
@@ -54,20 +69,23 @@ def record_edges(records: DataFrame) -> DataFrame:
     return pairs.groupBy("src", "dst").agg(F.min("_batch").alias("_batch"))
 
 
-def _unseen(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """The rows whose ids the stored table doesn't hold."""
+def _unseen(rows: DataFrame, path: str, schema: T.StructType) -> DataFrame:
+    """The rows whose ids the table at ``path`` doesn't hold, with their part of it."""
+    rows = _with_part(rows)
+    parts = [r.part for r in rows.select("part").distinct().collect()]
+    by_part = T.StructType([*schema.fields, T.StructField("part", T.IntegerType())])
+    stored = rows.sparkSession.read.schema(by_part).parquet(path).where(F.col("part").isin(parts))
     same = [rows[c].eqNullSafe(stored[c]) for c in stored.columns]
     return rows.join(stored, same, "left_anti")
 
 
 def upsert_records(spark: SparkSession, records: DataFrame, store: str) -> None:
     """Add one batch of records to the stored graph: unseen vertices first, then unseen edges."""
-    _ensure_table(spark, vertices_path(store), VERTEX_SCHEMA)
-    _ensure_table(spark, edges_path(store), EDGE_SCHEMA)
     records = records.withColumn("_batch", F.lit(0))
-    vertices, edges = read_graph(spark, store)
-    _unseen(record_vertices(records), vertices).drop("_batch").write.mode("append").parquet(vertices_path(store))
-    _unseen(record_edges(records), edges).drop("_batch").write.mode("append").parquet(edges_path(store))
+    for rows, path, schema in ((record_vertices(records), vertices_path(store), VERTEX_SCHEMA),
+                               (record_edges(records), edges_path(store), EDGE_SCHEMA)):
+        _ensure_table(spark, path, schema)
+        _append(_unseen(rows.drop("_batch"), path, schema), path)
 
 
 def load_graph(spark: SparkSession, records: DataFrame, store: str, batch_size: int = 10_000) -> None:
@@ -84,20 +102,20 @@ def load_graph(spark: SparkSession, records: DataFrame, store: str, batch_size:
     _ensure_table(spark, edges_path(store), EDGE_SCHEMA)
     numbered = row_positions(records.select("paper", "reference"))
     batched = numbered.withColumn("_batch", F.floor(F.col("_row") / batch_size))
-    vertices, edges = read_graph(spark, store)
     new_vertices, new_edges = (
-        materialize(_unseen(rows, stored).repartitionByRange("_batch", *stored.columns), "_batch")
-        for rows, stored in ((record_vertices(batched), vertices), (record_edges(batched), edges)))
+        materialize(_unseen(rows, path, schema).repartitionByRange("_batch", *schema.names), "_batch")
+        for rows, path, schema in ((record_vertices(batched), vertices_path(store), VERTEX_SCHEMA),
+                                   (record_edges(batched), edges_path(store), EDGE_SCHEMA)))
     release(spark, numbered)
     batches = new_vertices.select("_batch").union(new_edges.select("_batch")).distinct().orderBy("_batch")
     for (batch,) in batches.collect():
         for rows, path in ((new_vertices, vertices_path(store)), (new_edges, edges_path(store))):
-            rows.where(F.col("_batch") == batch).drop("_batch").write.mode("append").parquet(path)
+            _append(rows.where(F.col("_batch") == batch).drop("_batch"), path)
     release(spark, new_vertices)
     release(spark, new_edges)
 
 
 def read_graph(spark: SparkSession, store: str) -> tuple[DataFrame, DataFrame]:
     """The stored ``(vertices, edges)`` tables."""
-    return (spark.read.schema(VERTEX_SCHEMA).parquet(vertices_path(store)),
-            spark.read.schema(EDGE_SCHEMA).parquet(edges_path(store)))
+    return (spark.read.schema(VERTEX_SCHEMA).parquet(vertices_path(store)).select(VERTEX_SCHEMA.names),
+            spark.read.schema(EDGE_SCHEMA).parquet(edges_path(store)).select(EDGE_SCHEMA.names))

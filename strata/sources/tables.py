@@ -43,6 +43,14 @@ def read_jdbc_table(spark: SparkSession, url: str, table: str, names: list[str],
     return df.toDF(*names)
 
 
+def finished_tables(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders that match ``pattern`` and hold a table whose writing was completed."""
+    jvm = spark.sparkContext._jvm
+    marker = jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marker)
+    return sorted(status.getPath().getParent().toString() for status in found or [])
+
+
 def registry_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One of the five registry tables (``uni_department`` ... ``uni_enrollment``)."""
     return read_table(spark, table_path(root, name), schemas.REGISTRY[name])

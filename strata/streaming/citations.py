@@ -15,7 +15,7 @@ from strata.sources.schemas import CITATION_RECORD
 
 
 def start_graph_stream(spark: SparkSession, source: str, store: str, checkpoint: str,
-                       fmt: str = "parquet", files_per_trigger: int = 1, available_now: bool = True,
+                       fmt: str = "parquet", files_per_trigger: int = 1000, available_now: bool = True,
                        pattern: str = "*"):
     """Start the stream from the files in ``source`` whose names match ``pattern`` into the stored graph."""
     stream = (spark.readStream.format(fmt).schema(CITATION_RECORD)

@@ -42,6 +42,20 @@ def test_simrank_small(spark, cite_root):
         P.similar_papers(spark, cite_root, 2982615777)
 
 
+def test_a_second_lookup_scores_nothing(spark, cite_root, tmp_path, monkeypatch):
+    store = str(tmp_path / "scores")
+    first = P.similar_papers(spark, cite_root, 4, store=store).collect()
+    changes = [(1, 0.9), (2, 0.405), (3, 0.0)]
+    monkeypatch.setattr(P, "simrank", None)
+    assert P.similar_papers(spark, cite_root, 4, store=store).collect() == first
+    assert [(r[0], round(r[1], 9)) for r in P.simrank_round_changes(spark, cite_root).collect()] == changes
+    # Another graph, or an unfinished run, is not taken for this one.
+    finished = next(os.scandir(next(os.scandir(store))))
+    os.rename(f"{finished.path}/rounds/_SUCCESS", f"{finished.path}/rounds/_started")
+    with pytest.raises(TypeError):
+        P.similar_papers(spark, cite_root, 4, store=store)
+
+
 def test_citation_json_failfast(spark, scratch_dir):
     good = os.path.join(scratch_dir, "records.jsonl")
     with open(good, "w") as fh:

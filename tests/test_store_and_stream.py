@@ -7,6 +7,7 @@ from collections import Counter
 from strata.plans import citations as P
 from strata.plans import communities
 from strata.session import checkpoint_root
+from strata.sources import graph_store
 from strata.sources.graph_store import load_graph, read_graph, upsert_records
 from strata.streaming.citations import start_graph_stream, stream_load_graph
 from tests.helpers import data_root
@@ -82,3 +83,25 @@ def test_stream_resumes_after_restart(spark):
     upsert_records(spark, parts[1], store)
     assert table_rows(read_graph(spark, store)[1]) == table_rows(P.citation_edges(spark, root))
     assert os.path.isdir(os.path.join(ckpt, "offsets"))
+
+
+def test_stream_takes_many_files_at_once(spark):
+    root, source, store, progress = data_root("sf0.001"), fresh("source"), fresh("store") + "/g", fresh("ckpt")
+    P.records(spark, root).repartition(50).write.mode("append").parquet(source)
+    assert table_rows(stream_load_graph(spark, source, store, progress)) == table_rows(P.citation_edges(spark, root))
+    assert len([f for f in os.listdir(f"{progress}/commits") if f.isdigit()]) <= 2
+
+
+def test_a_small_batch_reads_only_its_parts(spark):
+    store = fresh("store") + "/g"
+    load_graph(spark, P.records(spark, data_root("sf0.001")), store)
+    paper = 77
+    part = f"part={graph_store._with_part(spark.createDataFrame([(paper,)], 'id bigint')).first().part}"
+    # Files that aren't Parquet in all other parts: reading one of them would fail.
+    for other in os.listdir(f"{store}/edges"):
+        if other.startswith("part=") and other != part:
+            with open(f"{store}/edges/{other}/broken.parquet", "w") as file:
+                file.write("made up for the test")
+    upsert_records(spark, spark.createDataFrame([(paper, [paper])], "paper bigint, reference array<bigint>"), store)
+    new = spark.read.schema("src bigint, dst bigint").parquet(f"{store}/edges/{part}").where(f"src = {paper}")
+    assert table_rows(new) == [(paper, paper)]
