@@ -451,3 +451,40 @@ def similar_paper_lookups(spark: SparkSession, root: str, out_dir: str | None =
     known = graph.vertices(edges).withColumnRenamed("id", "paper")
     requests.join(known, "paper", "left_anti").select("query_id", "paper").write.parquet(f"{out}/rejected")
     return answer_lookups(requests.join(known, "paper", "left_semi"), spark.read.parquet(f"{out}/scores"))
+
+
+def lineage(edges: DataFrame, papers: DataFrame) -> DataFrame:
+    """``(paper, source, distance)``: all that each of ``papers(id)`` cites, directly or through others.
+
+    Each round follows the citations of what the last one found. Only new sources go on, so loops end.
+    """
+    spark = edges.sparkSession
+    edges = materialize(edges.where("src != dst"))
+    newest = materialize(papers.where("id is not null").distinct().select(F.col("id").alias("paper"), F.col("id").alias("source"),
+                                                                          F.lit(0).alias("distance")))
+    parts = [newest]
+    while not newest.isEmpty():
+        cited = newest.withColumnRenamed("source", "src").join(edges, "src").select("paper", F.col("dst").alias("source")).distinct()
+        seen = parts[0]
+        for part in parts[1:]:
+            seen = seen.unionByName(part)
+        newest = materialize(cited.where("source is not null").join(seen, ["paper", "source"], "left_anti").withColumn("distance", F.lit(len(parts))))
+        parts.append(newest)
+    found = materialize(seen.unionByName(newest).where("distance > 0") if len(parts) > 1 else newest)
+    for done in (edges, *parts):
+        release(spark, done)
+    return found
+
+
+def citation_lineage(spark: SparkSession, root: str) -> DataFrame:
+    """Everything that the papers of the lookup list build on, with the fewest citations that lead there."""
+    return lineage(citation_edges(spark, root), paper_queries(spark, root).select(F.col("paper").alias("id")))
+
+
+CITATION_LINEAGE_SQL = f"""
+WITH RECURSIVE edges AS ({CITATION_EDGES_SQL}),
+steps AS (
+  SELECT DISTINCT paper, paper AS source, 0 AS distance FROM paper_queries WHERE paper IS NOT NULL
+  UNION SELECT s.paper, e.dst, s.distance + 1 FROM steps s JOIN edges e ON e.src = s.source WHERE s.distance < 40)
+SELECT paper, source, min(distance) AS distance FROM steps WHERE source <> paper GROUP BY paper, source
+"""

@@ -10,7 +10,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["uni_department", "uni_student", "uni_instructor", "uni_course", "uni_enrollment", "uni_enrollment_log",
-          "citation_records", "social_edges"]
+          "citation_records", "paper_queries", "social_edges"]
 
 
 def data_root(scale: str = "sf0.01") -> str:
