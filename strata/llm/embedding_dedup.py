@@ -32,6 +32,8 @@ from strata.plans.communities import components
 CHANCE_VECTORS, MISS_RATE = 4, 1e-5
 #: Vectors of one hash that are compared in one task; more are split into parts.
 PART_VECTORS = 1000
+#: Vectors of a group that is compared pair by pair, and pairs handled together; this only bounds memory.
+TINY_GROUP, PAIRS_AT_ONCE = 32, 50_000
 
 
 def hash_tables(n_vectors: int, threshold: float) -> tuple[int, int]:
@@ -58,30 +60,46 @@ def _linkable(vector: Column) -> Column:
     return vector.isNotNull() & ~bad & F.exists(vector, lambda x: x != 0)
 
 
+def _close_pairs(unit: np.ndarray, bounds: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Both rows of every pair within a group whose cosine reaches the threshold. Most groups are tiny, so those go together."""
+    sizes = np.diff(bounds)
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    for a, b in zip(bounds[:-1][sizes > TINY_GROUP], bounds[1:][sizes > TINY_GROUP], strict=True):
+        left, right = np.nonzero(np.triu(unit[a:b] @ unit[a:b].T >= threshold, 1))
+        found.append((a + left, a + right))
+    rows = np.arange(len(unit))
+    n_after = np.where(np.repeat(sizes, sizes) <= TINY_GROUP, np.repeat(bounds[1:], sizes) - rows - 1, 0)
+    for part in np.array_split(rows, 1 + n_after.sum() // PAIRS_AT_ONCE):
+        left = np.repeat(part, n_after[part])
+        right = left + 1 + np.arange(len(left)) - np.repeat(np.cumsum(n_after[part]) - n_after[part], n_after[part])
+        close = np.einsum("ij,ij->i", unit[left], unit[right]) >= threshold
+        found.append((left[close], right[close]))
+    left, right = map(np.concatenate, zip(*found, strict=True))
+    return left, right
+
+
 def _compare(threshold: float):
     def run(table: pa.Table, bounds: np.ndarray) -> pa.Table:
+        lengths = pc.list_value_length(table["vector"]).to_numpy()
+        if lengths.min() != lengths.max():  # every group has one length
+            own = lengths[bounds[:-1]]
+            return pa.concat_tables(run(table.take(pa.array(np.flatnonzero(lengths == n))),
+                                        np.concatenate([[0], np.cumsum(np.diff(bounds)[own == n])])) for n in np.unique(own))
         ids, copies, place, part, first, second = (table[c].to_numpy() for c in ("id", "copies", "place", "part", "first", "second"))
-        hashes = _matrix(table["hashes"])
-        out = []
-        for a, b in zip(bounds[:-1], bounds[1:], strict=True):
-            unit = _matrix(table["vector"][a:b])
-            unit /= np.abs(unit).max(axis=1, keepdims=True)
-            unit /= np.sqrt((unit * unit).sum(axis=1, keepdims=True))
-            left, right = np.nonzero(np.triu(unit @ unit.T >= threshold, 1))
-            if first[a] != second[a]:
-                across = part[a + left] != part[a + right]
-                left, right = left[across], right[across]
-            earlier = np.arange(hashes.shape[1]) < place[a]
-            fresh = np.empty(len(left), bool)
-            for k in range(0, len(left), 100_000):
-                same = hashes[a + left[k:k + 100_000]] == hashes[a + right[k:k + 100_000]]
-                fresh[k:k + 100_000] = ~(same & earlier).any(axis=1)
-            left, right = left[fresh], right[fresh]
-            links = np.bincount(left, copies[a + right], b - a) + np.bincount(right, copies[a + left], b - a)
-            found = np.flatnonzero(links)
-            root = local_components(b - a, left, right)
-            out.append((ids[a + found], links[found].astype(np.int64), ids[a + root[found]]))
-        return pa.table(dict(zip(("id", "n_links", "linked_id"), map(np.concatenate, zip(*out, strict=True)), strict=True)))
+        hashes, unit = _matrix(table["hashes"]), _matrix(table["vector"])
+        unit /= np.abs(unit).max(axis=1, keepdims=True)
+        unit /= np.sqrt((unit * unit).sum(axis=1, keepdims=True))
+        left, right = _close_pairs(unit, bounds, threshold)
+        fresh = (first[left] == second[left]) | (part[left] != part[right])
+        for k in range(0, len(left), PAIRS_AT_ONCE):
+            a, b = left[k:k + PAIRS_AT_ONCE], right[k:k + PAIRS_AT_ONCE]
+            earlier = np.arange(hashes.shape[1]) < place[a][:, None]
+            fresh[k:k + PAIRS_AT_ONCE] &= ~((hashes[a] == hashes[b]) & earlier).any(axis=1)
+        left, right = left[fresh], right[fresh]
+        links = np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))
+        found = np.flatnonzero(links)
+        root = local_components(len(ids), left, right)
+        return pa.table({"id": ids[found], "n_links": links[found].astype(np.int64), "linked_id": ids[root[found]]})
     return run
 
 
