@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 from strata.operators.iterate import materialize, release
 from strata.operators.ranking import row_positions
 
-PARTS = 32
+PARTS = 16
 VERTEX_SCHEMA = T.StructType([T.StructField("id", T.LongType())])
 EDGE_SCHEMA = T.StructType([T.StructField("src", T.LongType()), T.StructField("dst", T.LongType())])
 
@@ -69,12 +69,13 @@ def record_edges(records: DataFrame) -> DataFrame:
     return pairs.groupBy("src", "dst").agg(F.min("_batch").alias("_batch"))
 
 
-def _unseen(rows: DataFrame, path: str, schema: T.StructType) -> DataFrame:
-    """The rows whose ids the table at ``path`` doesn't hold, with their part of it."""
+def _unseen(rows: DataFrame, path: str, schema: T.StructType, small: bool) -> DataFrame:
+    """The rows whose ids the table at ``path`` doesn't hold, with their part of it. ``small`` reads only those parts."""
     rows = _with_part(rows)
-    parts = [r.part for r in rows.select("part").distinct().collect()]
     by_part = T.StructType([*schema.fields, T.StructField("part", T.IntegerType())])
-    stored = rows.sparkSession.read.schema(by_part).parquet(path).where(F.col("part").isin(parts))
+    stored = rows.sparkSession.read.schema(by_part).parquet(path)
+    if small:
+        stored = stored.where(F.col("part").isin([r.part for r in rows.select("part").distinct().collect()]))
     same = [rows[c].eqNullSafe(stored[c]) for c in stored.columns]
     return rows.join(stored, same, "left_anti")
 
@@ -85,7 +86,7 @@ def upsert_records(spark: SparkSession, records: DataFrame, store: str) -> None:
     for rows, path, schema in ((record_vertices(records), vertices_path(store), VERTEX_SCHEMA),
                                (record_edges(records), edges_path(store), EDGE_SCHEMA)):
         _ensure_table(spark, path, schema)
-        _append(_unseen(rows.drop("_batch"), path, schema), path)
+        _append(_unseen(rows.drop("_batch"), path, schema, small=True), path)
 
 
 def load_graph(spark: SparkSession, records: DataFrame, store: str, batch_size: int = 10_000) -> None:
@@ -103,7 +104,7 @@ def load_graph(spark: SparkSession, records: DataFrame, store: str, batch_size:
     numbered = row_positions(records.select("paper", "reference"))
     batched = numbered.withColumn("_batch", F.floor(F.col("_row") / batch_size))
     new_vertices, new_edges = (
-        materialize(_unseen(rows, path, schema).repartitionByRange("_batch", *schema.names), "_batch")
+        materialize(_unseen(rows, path, schema, small=False).repartitionByRange("_batch", *schema.names), "_batch")
         for rows, path, schema in ((record_vertices(batched), vertices_path(store), VERTEX_SCHEMA),
                                    (record_edges(batched), edges_path(store), EDGE_SCHEMA)))
     release(spark, numbered)
