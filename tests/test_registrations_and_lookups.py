@@ -51,6 +51,20 @@ def test_restarted_head_counts_repeat_nothing(spark, tmp_path):
     assert [tuple(r) for r in stream.read_head_counts(spark, totals).collect()] == [("AB1", None, 8, 3)]
 
 
+def test_head_counts_are_put_together(spark, tmp_path):
+    source, totals, progress = (str(tmp_path / name) for name in ("log", "totals", "progress"))
+    rows = [(k, k % 4, f"AB{k % 3}", None, datetime(2020, 1, 1)) for k in range(50)]
+    spark.createDataFrame(rows, stream.ENROLLMENT_LOG).repartition(5).write.parquet(source)
+    stream.start_head_counts(spark, source, totals, progress, "*.parquet", files_per_trigger=1, compact_every=2).awaitTermination()
+    assert {tuple(r) for r in stream.read_head_counts(spark, totals).collect()} == {("AB0", None, 17, 4), ("AB1", None, 17, 4), ("AB2", None, 16, 4)}
+    assert {r.id for r in spark.read.parquet(f"{totals}/complete").collect()} == {1, 3}
+    # What was put together is all that is left to read of the first four batches.
+    for batch in range(4):
+        assert (tmp_path / "totals" / "changes" / f"batch={batch}").exists()
+        (tmp_path / "totals" / "changes" / f"batch={batch}").rename(tmp_path / f"unused-{batch}")
+    assert sum(r.registrations for r in stream.read_head_counts(spark, totals).collect()) == 50
+
+
 def test_head_counts_of_a_log_in_parts(spark, tmp_path):
     whole = data_root("sf0.001")
     spark.read.parquet(f"{whole}/uni_enrollment_log.parquet").repartition(3).write.parquet(str(tmp_path / "uni_enrollment_log.parquet"))
