@@ -63,17 +63,21 @@ def timetable(enrollment: DataFrame) -> DataFrame:
 
     Exams with more clashes choose first, and each takes the first slot that is free of clashes. They choose in blocks of
     ``BLOCK_EXAMS``: a task holds one block of one semester and the slots that earlier blocks took, never a whole semester's clashes.
+
+    Tables of exams compress so well that Spark takes them for small ones. They are joined by merging, as they
+    would otherwise be sent whole to every machine, by way of the driver.
     """
     spark = enrollment.sparkSession
     taking = materialize(enrollment.where("semester is not null and roll_no is not null").select("semester", "roll_no", "code").distinct())
-    clashes = materialize(taking.join(taking.withColumnRenamed("code", "other"), ["semester", "roll_no"]).where("code != other")
+    clashes = materialize(taking.join(taking.withColumnRenamed("code", "other").hint("merge"), ["semester", "roll_no"]).where("code != other")
                           .select("semester", "code", "other").distinct())
     exams = taking.groupBy("semester", "code").agg(F.count("*").alias("students"))
-    counted = exams.join(clashes.groupBy("semester", "code").agg(F.count("*").alias("n_clashes")), ["semester", "code"], "left")
+    counted = exams.join(clashes.groupBy("semester", "code").agg(F.count("*").alias("n_clashes")).hint("merge"), ["semester", "code"], "left")
     order = [F.desc(F.coalesce("n_clashes", F.lit(0))), F.asc("code")]
     ranked = materialize(top_k_per_group(counted, "semester", order, 2**31 - 1, "place").select("semester", "code", "place", "students"))
     places = ranked.select("semester", "code", "place")
-    earlier = materialize(clashes.join(places, ["semester", "code"]).join(places.toDF("semester", "other", "before"), ["semester", "other"])
+    earlier = materialize(clashes.join(places.hint("merge"), ["semester", "code"])
+                          .join(places.toDF("semester", "other", "before").hint("merge"), ["semester", "other"])
                           .where("before < place").select("semester", "place", "before"))
     last = ranked.agg(F.max("place")).first()[0] or 0
     slots = materialize(spark.createDataFrame([], "semester string, place int, slot int"))
@@ -81,13 +85,13 @@ def timetable(enrollment: DataFrame) -> DataFrame:
         block = F.col("place").between(start, start + BLOCK_EXAMS - 1)
         mine = earlier.where(block)
         beside = mine.where(F.col("before") >= start).groupBy("semester", "place").agg(F.collect_list("before").alias("beside"))
-        taken = (mine.where(F.col("before") < start).join(slots.withColumnRenamed("place", "before"), ["semester", "before"])
+        taken = (mine.where(F.col("before") < start).join(slots.withColumnRenamed("place", "before").hint("merge"), ["semester", "before"])
                  .groupBy("semester", "place").agg(F.collect_set("slot").alias("taken")))
-        rows = places.where(block).join(beside, ["semester", "place"], "left").join(taken, ["semester", "place"], "left")
+        rows = places.where(block).join(beside.hint("merge"), ["semester", "place"], "left").join(taken.hint("merge"), ["semester", "place"], "left")
         chosen = rows.groupBy("semester").applyInPandas(_assign_slots, slots.schema)
         before, slots = slots, materialize(slots.unionByName(chosen))
         release(spark, before)
-    result = materialize(ranked.join(slots, ["semester", "place"]).select("semester", "code", "slot", "students"))
+    result = materialize(ranked.join(slots.hint("merge"), ["semester", "place"]).select("semester", "code", "slot", "students"))
     for done in (taking, clashes, ranked, earlier, slots):
         release(spark, done)
     return result

@@ -106,3 +106,12 @@ def test_label_changes_of_each_round(spark):
         changes.append(sum(new[i] != labels[i] for i in labels))
         labels = new
     assert [r.changed for r in communities.label_propagation_round_changes(spark, root).orderBy("round").collect()] == changes
+
+
+def test_no_table_of_exams_is_sent_whole_to_every_task(spark, monkeypatch):
+    plans, write = [], planning.materialize
+    monkeypatch.setattr(planning, "materialize", lambda df, *by: plans.append(df._jdf.queryExecution().executedPlan().toString()) or write(df, *by))
+    rows = [("S1", "A", 1), ("S1", "B", 1), ("S1", "B", 2), ("S1", "C", 2)]
+    exams = planning.timetable(spark.createDataFrame(rows, "semester string, code string, roll_no bigint"))
+    assert {r.code: r.slot for r in exams.collect()} == {"B": 1, "A": 2, "C": 2}
+    assert plans and not any("Broadcast" in plan for plan in plans)
