@@ -21,6 +21,8 @@ from strata.operators.iterate import materialize, release
 from strata.operators.ranking import row_positions
 
 PARTS = 16
+#: Batches that a bulk load appends in one job.
+BATCHES_PER_JOB = 50
 VERTEX_SCHEMA = T.StructType([T.StructField("id", T.LongType())])
 EDGE_SCHEMA = T.StructType([T.StructField("src", T.LongType()), T.StructField("dst", T.LongType())])
 
@@ -50,6 +52,12 @@ def _append(rows: DataFrame, path: str) -> None:
     rows.repartition("part").write.partitionBy("part").mode("append").parquet(path)
 
 
+def _append_batches(rows: DataFrame, path: str, first: int, last: int) -> None:
+    """Add the rows of the batches ``first`` to ``last``; each batch is written by a task of its own, to its own files."""
+    some = rows.where(F.col("_batch").between(first, last)).repartitionByRange(last - first + 1, "_batch")
+    some.drop("_batch").write.partitionBy("part").mode("append").parquet(path)
+
+
 def _ensure_table(spark: SparkSession, path: str, schema: T.StructType) -> None:
     """Create an empty table at ``path`` unless one is there already."""
     if not path_exists(spark, path):
@@ -93,11 +101,11 @@ def load_graph(spark: SparkSession, records: DataFrame, store: str, batch_size:
     """Upsert ``records`` into the store in batches of ``batch_size`` records, in scan order.
 
     One pass finds the first batch of every id and pair, and one comparison with
-    the stored tables leaves the new ones, stored by batch. Each batch then reads
-    and appends only its own rows, so the work grows with the records, not with
-    records times batches. Loading again after an interruption adds what is
-    missing. The result does not depend on the batch order or size; a larger
-    ``batch_size`` means fewer, larger appends.
+    the stored tables leaves the new ones, stored by batch. Then the batches are
+    appended, ``BATCHES_PER_JOB`` side by side: first their vertices, then their edges.
+    So the work grows with the records, not with records times batches, and it isn't
+    held up by the fixed cost of a job for each batch. Loading again after an
+    interruption adds what is missing. The result does not depend on the batch order or size.
     """
     _ensure_table(spark, vertices_path(store), VERTEX_SCHEMA)
     _ensure_table(spark, edges_path(store), EDGE_SCHEMA)
@@ -108,10 +116,10 @@ def load_graph(spark: SparkSession, records: DataFrame, store: str, batch_size:
         for rows, path, schema in ((record_vertices(batched), vertices_path(store), VERTEX_SCHEMA),
                                    (record_edges(batched), edges_path(store), EDGE_SCHEMA)))
     release(spark, numbered)
-    batches = new_vertices.select("_batch").union(new_edges.select("_batch")).distinct().orderBy("_batch")
-    for (batch,) in batches.collect():
+    last = new_vertices.select("_batch").union(new_edges.select("_batch")).agg(F.max("_batch")).first()[0]
+    for first in range(0, -1 if last is None else last + 1, BATCHES_PER_JOB):
         for rows, path in ((new_vertices, vertices_path(store)), (new_edges, edges_path(store))):
-            _append(rows.where(F.col("_batch") == batch).drop("_batch"), path)
+            _append_batches(rows, path, first, min(first + BATCHES_PER_JOB - 1, last))
     release(spark, new_vertices)
     release(spark, new_edges)
 

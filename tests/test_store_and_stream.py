@@ -39,6 +39,20 @@ def test_load_is_idempotent_and_order_free(spark):
     assert table_rows(read_graph(spark, other)[1]) == want_e
 
 
+def test_many_batches_take_few_jobs(spark):
+    recs = spark.createDataFrame([(n, [n + 1]) for n in range(120)], "paper bigint, reference array<bigint>")
+    store = fresh("store") + "/g"
+    spark.sparkContext.setJobGroup("many-batches", "a load in batches of one record")
+    try:
+        load_graph(spark, recs, store, batch_size=1)
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("many-batches")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(jobs) < 120
+    vertices, edges = read_graph(spark, store)
+    assert table_rows(vertices) == [(n,) for n in range(121)] and table_rows(edges) == [(n, n + 1) for n in range(120)]
+
+
 def test_replay_adds_nothing_for_missing_ids(spark):
     recs = spark.createDataFrame([(1, [2, None]), (None, [2]), (3, None), (1, [2, 2])], "paper bigint, reference array<bigint>")
     store = fresh("store") + "/g"
