@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.operators import matrix as M
+from strata.operators import spread
 from strata.operators.documents import filter_elements, lookup_nested, nest
 from strata.plans import university as U
 from strata.sources.collections import read_collection, write_collection
@@ -35,6 +36,14 @@ def test_matrix_algebra(spark, mats):
     assert M.max_abs_diff(empty, empty).first().max_change == 0.0
 
 
+def test_products_are_summed_in_small_parts(spark, monkeypatch):
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 10)
+    m = spark.range(20).selectExpr("id as i", "0L as j", "1.0D as value")
+    product = M.multiply(m, M.transpose(m))
+    assert product.rdd.getNumPartitions() == 40
+    assert entries(product) == {(i, j): 1.0 for i in range(20) for j in range(20)}
+
+
 def test_normalize_and_diagonal(spark, mats):
     a, _ = mats
     # Column 2 sums to 1; column 1 sums to 2; a zero sum would count as 1.
