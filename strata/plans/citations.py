@@ -22,6 +22,7 @@ from strata.functions.columns import rounded_score
 from strata.operators import graph, matrix, ranking
 from strata.operators.iterate import materialize, release, run_rounds
 from strata.operators.simrank import PAIR_SCHEMA, SimRankResult, pruning_error_bound, simrank
+from strata.operators.spread import joined_rows, spread
 from strata.session import checkpoint_root, scratch_path
 from strata.sources.citations import read_citation_records
 from strata.sources.graph_store import load_graph, read_graph
@@ -387,10 +388,10 @@ def paper_pagerank(spark: SparkSession, root: str) -> DataFrame:
 
 def co_cited_papers(spark: SparkSession, root: str) -> DataFrame:
     """For every two papers that some paper cites together, the number of papers that cite both."""
-    edges = citation_edges(spark, root)
+    edges = materialize(citation_edges(spark, root))
     other = edges.select("src", F.col("dst").alias("b"))
-    return (edges.withColumnRenamed("dst", "a").join(other, "src").where("a < b")
-            .groupBy("a", "b").agg(F.count("*").alias("citing_both")))
+    together = edges.withColumnRenamed("dst", "a").join(other, "src").where("a < b").select("a", "b")
+    return spread(together, joined_rows(edges, edges, "src") // 2, "a", "b").groupBy("a", "b").agg(F.count("*").alias("citing_both"))
 
 
 CO_CITED_PAPERS_SQL = f"""

@@ -4,9 +4,11 @@ import logging
 
 import pytest
 
+from strata.operators import spread
 from strata.plans import citations, communities
 from strata.sources.edges import read_edges, reject_null_ids
 from tests.helpers import assert_same, data_root, duck
+from tests.tables import write_root
 
 
 def test_one_citation_ranks(spark):
@@ -29,6 +31,15 @@ def test_co_cited_papers(spark):
     assert_same(citations.co_cited_papers(spark, root), duck(root), citations.CO_CITED_PAPERS_SQL)
 
 
+def test_long_reference_lists_are_counted_in_small_parts(spark, monkeypatch):
+    monkeypatch.setattr(spread, "ROWS_PER_TASK", 10)
+    root = write_root(spark, citation_records=[(1, list(range(10, 30))), (2, [10, 11])])
+    pairs = citations.co_cited_papers(spark, root)
+    assert pairs.rdd.getNumPartitions() >= 19
+    found = {(r.a, r.b): r.citing_both for r in pairs.collect()}
+    assert found == {(a, b): 2 if (a, b) == (10, 11) else 1 for a in range(10, 30) for b in range(a + 1, 30)}
+
+
 def test_missing_edge_id_fails_every_read(spark):
     edges = reject_null_ids(spark.createDataFrame([(1, 2), (3, None)], "src bigint, dst bigint"))
     for read in (edges.count, edges.select("dst").collect, edges.select("src").collect):
