@@ -20,6 +20,8 @@ from strata.session import scratch_path
 
 #: The folder written for each DataFrame that ``materialize`` returned.
 _WRITTEN: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+#: The catalog's name for each DataFrame that ``materialize_by`` returned.
+_TABLES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def materialize(df: DataFrame, *partitions: str) -> DataFrame:
@@ -35,6 +37,21 @@ def materialize(df: DataFrame, *partitions: str) -> DataFrame:
     return out
 
 
+def materialize_by(df: DataFrame, column: str) -> DataFrame:
+    """As ``materialize``, but dealt into buckets by ``column``.
+
+    Joins and sums by that column take the rows as they lie, so a table that every round reads is shuffled only once.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, "state")
+    name = path.rsplit("/", 1)[1].replace("-", "_")
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    df.repartition(n, column).write.bucketBy(n, column).option("path", path).saveAsTable(name, format="parquet")
+    out = spark.table(name)
+    _WRITTEN[out], _TABLES[out] = path, name
+    return out
+
+
 def hand_over(state: DataFrame, derived: DataFrame) -> DataFrame:
     """Return ``derived``, which reads ``state``; releasing it now deletes what was written for ``state``."""
     if path := _WRITTEN.pop(state, None):
@@ -42,8 +59,15 @@ def hand_over(state: DataFrame, derived: DataFrame) -> DataFrame:
     return derived
 
 
+def _forget(spark: SparkSession, state: DataFrame) -> None:
+    """Take the table of ``state`` out of the catalog; its files stay."""
+    if name := _TABLES.pop(state, None):
+        spark.sql(f"DROP TABLE {name}")
+
+
 def release(spark: SparkSession, state: DataFrame) -> None:
-    """Delete the folder ``materialize`` wrote for ``state``; other DataFrames are left alone."""
+    """Delete the folder ``materialize`` or ``materialize_by`` wrote for ``state``; other DataFrames are left alone."""
+    _forget(spark, state)
     path = _WRITTEN.pop(state, None)
     if path is None:
         return
@@ -54,19 +78,24 @@ def release(spark: SparkSession, state: DataFrame) -> None:
 
 def run_rounds(state: DataFrame, step: Callable[[DataFrame, int], DataFrame], rounds: int,
                measure: Callable[[DataFrame, DataFrame], float] | None = None,
-               stop: Callable[[float], bool] | None = None) -> tuple[DataFrame, list]:
+               stop: Callable[[float], bool] | None = None, by: str | None = None) -> tuple[DataFrame, list]:
     """Apply ``step`` up to ``rounds`` times, writing every new state.
 
     ``measure(previous, current)`` returns one scalar per round (kept in the
     returned trace); when ``stop(value)`` holds the loop ends after that
     round. A round's folder is removed once the next round is written and
-    measured. Returns the last state and the trace.
+    measured. States are kept in buckets by the column ``by``, if given, so that
+    joins by it don't shuffle them. Returns the last state and the trace.
     """
     spark = state.sparkSession
     trace: list = []
-    current = materialize(state)
+
+    def keep(df: DataFrame) -> DataFrame:
+        return materialize_by(df, by) if by else materialize(df)
+
+    current = keep(state)
     for r in range(1, rounds + 1):
-        nxt = materialize(step(current, r))
+        nxt = keep(step(current, r))
         value = measure(current, nxt) if measure is not None else None
         release(spark, current)
         current = nxt
@@ -74,4 +103,7 @@ def run_rounds(state: DataFrame, step: Callable[[DataFrame, int], DataFrame], ro
             trace.append(value)
             if stop is not None and stop(value):
                 break
+    if by:
+        _forget(spark, current)
+        current = hand_over(current, spark.read.schema(current.schema).parquet(_WRITTEN[current]))
     return current, trace
