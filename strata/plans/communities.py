@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from strata.functions.columns import normalize_vector, same_label, seeded_vector
 from strata.operators import graph
-from strata.operators.iterate import materialize, release, run_rounds
+from strata.operators.iterate import materialize, materialize_by, release, run_rounds
 from strata.sources import edges as edge_io
 from strata.sources.schemas import EDGE
 from strata.sources.tables import read_table, table_path
@@ -219,7 +219,7 @@ def membership_diffusion_vectors(edges: DataFrame, k: int = DIFFUSION_K, seed: i
     previous vectors (each arc counted), divided by its component sum when
     that sum is positive.
     """
-    arcs = materialize(graph.arcs(edges))
+    arcs = materialize_by(graph.arcs(edges), "src")
     start = graph.vertices(edges).select("id", seeded_vector(seed, F.col("id"), k).alias("membership"))
 
     def step(state: DataFrame, _r: int) -> DataFrame:
@@ -228,7 +228,7 @@ def membership_diffusion_vectors(edges: DataFrame, k: int = DIFFUSION_K, seed: i
             F.array(*[F.sum(F.col("msg")[c]) for c in range(k)]).alias("total"))
         return summed.select("id", normalize_vector(F.col("total")).alias("membership"))
 
-    state, _ = run_rounds(start, step, rounds)
+    state, _ = run_rounds(start, step, rounds, by="id")
     release(edges.sparkSession, arcs)
     return state
 

@@ -3,7 +3,7 @@
 import pytest
 
 from strata.operators import iterate
-from strata.plans import citations
+from strata.plans import citations, communities
 
 
 @pytest.fixture
@@ -28,3 +28,9 @@ def test_ranks_of_a_chain_are_exact(spark):
     exact = citations.pagerank(chain, change=0.0)
     got = {r.id: r.rank for r in citations.pagerank(chain).collect()}
     assert got == pytest.approx({r.id: r.rank for r in exact.collect()}, rel=1e-9)
+
+
+def test_memberships_shuffle_only_sums(spark, round_plans):
+    edges = spark.createDataFrame([(1, 2), (2, 3)], "src bigint, dst bigint")
+    assert communities.membership_diffusion_vectors(edges, rounds=3).count() == 3
+    assert [plan.count("Exchange") for plan in round_plans[1:]] == [1, 1, 1]
