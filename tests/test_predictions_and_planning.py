@@ -1,6 +1,7 @@
 """Suggestions, type predictions, degree checks, exam slots and citation lineage."""
 
 import random
+import re
 
 import numpy as np
 import pytest
@@ -115,3 +116,18 @@ def test_no_table_of_exams_is_sent_whole_to_every_task(spark, monkeypatch):
     exams = planning.timetable(spark.createDataFrame(rows, "semester string, code string, roll_no bigint"))
     assert {r.code: r.slot for r in exams.collect()} == {"B": 1, "A": 2, "C": 2}
     assert plans and not any("Broadcast" in plan for plan in plans)
+
+
+def test_suggestions_move_lists_instead_of_pairs(spark, monkeypatch):
+    """Pairs are formed where they are ranked; only those that common hubs may lift move again."""
+    plans, write = {}, predictions.materialize
+
+    def keep(df, *by):
+        plans[tuple(df.columns)] = plans.get(tuple(df.columns)) or df._jdf.queryExecution().executedPlan().toString()
+        return write(df, *by)
+
+    monkeypatch.setattr(predictions, "materialize", keep)
+    edges = spark.createDataFrame([(n, m) for n in range(12) for m in range(n) if (n * m) % 3 == 0], "src long, dst long")
+    predictions.suggest_links(edges)
+    plan = plans["id", "suggested", "score"]
+    assert "Exchange" in plan and not re.search(r"hashpartitioning\(id#\w+, suggested#", plan)
