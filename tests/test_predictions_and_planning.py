@@ -7,6 +7,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from strata import session
+from strata.operators import iterate
 from strata.plans import citations, communities, planning, predictions
 from tests.helpers import assert_same, data_root, duck
 from tests.tables import write_root
@@ -65,6 +67,18 @@ def test_types_spread_to_exact_means(spark):
     assert all(abs(got[i] - p) <= 0.01 * p + 1e-12 for i, p in exact.items())
 
 
+def test_types_spread_along_a_chain_in_few_rounds(spark, monkeypatch):
+    written = []
+    monkeypatch.setattr(iterate, "scratch_path", lambda *a: written.append(a) or session.scratch_path(*a))
+    n = 14
+    chain = [(i, i + 1) for i in range(n)]
+    links = spark.createDataFrame(chain + [(b, a) for a, b in chain], "id long, other long")
+    known = spark.createDataFrame([(0, 0), (n, 1)], "id long, type int")
+    got = {r.id: r.probability for r in predictions.spread_types(links, known).collect()}
+    assert got == pytest.approx({i: i / n for i in range(1, n)}, rel=0.01)
+    assert len(written) <= 4 * n
+
+
 @pytest.mark.parametrize("block", [3, 1000])
 def test_exam_slots(spark, monkeypatch, block):
     monkeypatch.setattr(planning, "BLOCK_EXAMS", block)
