@@ -78,6 +78,20 @@ def test_pruned_simrank_error_contract(spark, scale):
     assert all(k in approx for k, v in exact.items() if v >= 0.05)
 
 
+@pytest.mark.parametrize(("rounds", "min_score", "max_error"), [(5, 0.045, 0.0044), (3, 0.1, 0.03), (1, 0.2, 0.01)])
+def test_similar_pairs_keep_their_error(spark, rounds, min_score, max_error):
+    rng = np.random.default_rng(7)
+    # Later papers cite earlier ones, the first of them most; some papers cite each other or themselves.
+    pairs = {(int(a), int(a * rng.random() ** 2)) for a in rng.integers(1, 120, 400)} | {(3, 90), (90, 3), (50, 50)}
+    ids, exact, _ = dense_simrank(pairs, rounds)
+    got = as_map(simrank(spark.createDataFrame(sorted(pairs), "src long, dst long"), max_rounds=rounds, tolerance=None,
+                         min_score=min_score, max_error=max_error).pairs)
+    exact = {(a, b): exact[i, j] for i, a in enumerate(ids) for j, b in enumerate(ids) if a != b}
+    assert got and min(got.values()) >= min_score
+    assert all(exact[k] - max_error <= v <= exact[k] * (1 + max_error) for k, v in got.items())
+    assert all(k in got for k, v in exact.items() if v >= min_score + max_error)
+
+
 def union_find_components(pairs):
     parent = {}
 
